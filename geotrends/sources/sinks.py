@@ -12,7 +12,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     context's checkpoint folder), which must name storage every executor can
     reach.  Jobs publish their tables and keep streaming checkpoints there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
@@ -30,3 +30,40 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Write ``df`` with :func:`write_table` and return the table read back."""
     write_table(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` recursively; only for folders the caller created in this run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def rewrite_partitions(df: DataFrame, path: str, partition_by: list[str], staging: str) -> None:
+    """Replace the partitions of ``path`` that ``df`` covers, leaving the others.
+
+    ``df`` may be computed from ``path`` itself: it is first written to the
+    ``staging`` folder (a new folder, made and removed here), which cuts
+    its lineage, and then copied in with dynamic partition overwrite.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    remove_path(spark, staging)
