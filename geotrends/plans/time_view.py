@@ -226,6 +226,95 @@ def approx_reporting_places_job(spark: SparkSession, base: str) -> DataFrame:
     return approx_reporting_places(current_places(spark, base))
 
 
-__all__ = [
-    "location_frames", "region_leaderboard", "region_rank_all", "metric_column",
-]
+# --- publishing ------------------------------------------------------------------
+
+def all_view_frames(places: DataFrame, world: DataFrame) -> DataFrame:
+    """Location frames of every date for the four views at once, tagged by ``view``.
+
+    The world totals are joined once, before the rows are fanned out to the
+    four views.
+    """
+    with_world = places.join(_world_totals(world), "date", "left")
+    long = with_world.unpivot(
+        ["date", "region", "province", "lat", "long", "global_cases", "global_deaths"],
+        FOUR_VIEWS, "view", "value",
+    )
+    return long.select(
+        "view", "date", "region", "province", "lat", "long", "value",
+        log_size("value").alias("size"), "global_cases", "global_deaths",
+    )
+
+
+def land_features(raw_land: DataFrame) -> DataFrame:
+    """Valid land shapes with the properties drawn on the map."""
+    from geotrends.plans.ingest import profile_shapes
+
+    valid, _ = profile_shapes(raw_land.select("land_id", "featurecla", "scalerank", "min_zoom", "geometry"),
+                              ["land_id", "featurecla", "scalerank", "min_zoom"])
+    return valid.select("land_id", "featurecla", "scalerank", "min_zoom", "geometry")
+
+
+def read_land_features(spark: SparkSession, path: str) -> DataFrame:
+    """Summary of written land features: one row per line."""
+    from geotrends.functions.geojson import geometry_profile
+
+    v = F.col("value")
+    lines = spark.read.text(path)
+    return lines.select(
+        F.get_json_object(v, "$.id").cast("bigint").alias("id"),
+        F.get_json_object(v, "$.type").alias("type"),
+        F.get_json_object(v, "$.geometry.type").alias("geometry_type"),
+        F.get_json_object(v, "$.properties.featurecla").alias("featurecla"),
+        F.get_json_object(v, "$.properties.scalerank").cast("int").alias("scalerank"),
+        F.get_json_object(v, "$.properties.min_zoom").cast("double").alias("min_zoom"),
+        geometry_profile(F.get_json_object(v, "$.geometry")).getField("n_points").alias("n_points"),
+    )
+
+
+def export_land_features(raw_land: DataFrame, path: str) -> DataFrame:
+    """Write valid land shapes as GeoJSON features, one per line, and read them back."""
+    from geotrends.sources.geojson import write_features
+
+    write_features(land_features(raw_land), path, geometry="geometry", id_col="land_id")
+    return read_land_features(raw_land.sparkSession, path)
+
+
+def export_land_features_job(spark: SparkSession, base: str) -> DataFrame:
+    from geotrends.sources.sinks import work_path
+
+    return export_land_features(read_raw(spark, base, "land_polygons"), work_path(spark, "geotrends", "land_features"))
+
+
+def time_evolution_tab_refresh(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Publish frames and leaderboards for every date and view, and the land layer.
+
+    Frames are partitioned by view and date, leaderboards by view; each
+    output replaces its previous version.  Returns ``(output, n_rows)``.
+    """
+    from geotrends.sources.geojson import write_features
+    from geotrends.sources.sinks import write_table
+
+    places = current_places(spark, base)
+    world = world_series(spark, base)
+    frames = all_view_frames(places, world)
+    write_table(frames.repartitionByRange("view", "date", "region"), f"{out}/location_frames", ["view", "date"])
+    boards = region_leaderboard_all_views(places)
+    write_table(boards, f"{out}/region_leaderboard", ["view"])
+    write_features(land_features(read_raw(spark, base, "land_polygons")), f"{out}/land_features",
+                   geometry="geometry", id_col="land_id")
+    parts = [
+        ("location_frames", spark.read.parquet(f"{out}/location_frames")),
+        ("region_leaderboard", spark.read.parquet(f"{out}/region_leaderboard")),
+        ("land_features", spark.read.text(f"{out}/land_features")),
+    ]
+    result = None
+    for label, table in parts:
+        row = table.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(label).alias("output"), "n_rows")
+        result = row if result is None else result.unionByName(row)
+    return result
+
+
+def time_evolution_tab_refresh_job(spark: SparkSession, base: str) -> DataFrame:
+    from geotrends.sources.sinks import work_path
+
+    return time_evolution_tab_refresh(spark, base, work_path(spark, "geotrends", "time_evolution"))
