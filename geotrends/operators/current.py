@@ -75,9 +75,12 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True) ->
         F.col(spec.text_date).isNotNull()
     )
     key = [spec.text_date, *spec.key]
-    # Exact repeats are one version: the date text takes part, so two
-    # spellings of one day are two versions of the key.
-    distinct = source.repartition(*key).dropDuplicates([*cols, "_date_text"])
+    distinct = source.repartition(*key)
+    if with_versions:
+        # Exact repeats are one version: the date text takes part, so two
+        # spellings of one day are two versions of the key.  Without the
+        # count, repeats need no removal: identical rows tie in the pick.
+        distinct = distinct.dropDuplicates([*cols, "_date_text"])
     for c in spec.nan_columns:
         distinct = distinct.withColumn(c, F.when(~F.isnan(c), F.col(c)))
     order = _ordering(spec, [*cols, "_date_text"])

@@ -294,7 +294,8 @@ def time_evolution_tab_refresh(spark: SparkSession, base: str, out: str) -> Data
     from geotrends.sources.geojson import write_features
     from geotrends.sources.sinks import write_table
 
-    places = current_places(spark, base)
+    # The current rows feed both outputs: pick them once, into the checkpoint folder.
+    places = current_places(spark, base).checkpoint()
     world = world_series(spark, base)
     frames = all_view_frames(places, world)
     write_table(frames.repartitionByRange("view", "date", "region"), f"{out}/location_frames", ["view", "date"])
