@@ -24,6 +24,11 @@ def parse_day(c: Column | str) -> Column:
     return F.when(c.rlike(DAY_TEXT_PATTERN), F.try_to_date(c, "yyyy-M-d"))
 
 
+def parse_date(c: Column | str) -> Column:
+    """Alias of :func:`parse_day`."""
+    return parse_day(c)
+
+
 def day_text_problem(c: Column | str) -> Column:
     """Why a date text cannot be used: 'missing date', 'bad date' or null."""
     c = _col(c)

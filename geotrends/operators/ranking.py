@@ -68,6 +68,11 @@ def top_regions(df: DataFrame, by: list[str], value: str = "value", k: int = 11,
     )
 
 
+def value_extent(df: DataFrame, value: str) -> DataFrame:
+    """One row: the least and greatest ``value`` (``lo``, ``hi``)."""
+    return df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
+
+
 def padded_max(df: DataFrame, by: list[str], value: str = "value", factor: float = 1.2,
                name: str = "axis_max") -> DataFrame:
     """Greatest ``value`` within ``by``, times ``factor``, as a double."""
