@@ -5,17 +5,16 @@ with a later ``reported_at``.  The current row of a key is its latest
 revision; ties go to the greatest figures, nulls lowest, and then to the
 remaining columns so the choice never depends on row order.
 
-Plan shape: one hash shuffle on the key.  Exact repeats are removed and the
-current row is picked inside that partitioning (no second exchange), and the
-pick is a sort-based window, which spills rather than failing when one key
-is large.
+Plan shape: the pick is an aggregation with a partial step in every task,
+so copies and revisions of a key are reduced before the one shuffle on the
+key; counting versions adds one partial-aggregated pass over exact repeats.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrends.functions.dates import day_text_problem, parse_day
@@ -53,11 +52,11 @@ def quarantine_rows(raw: DataFrame, columns: list[str], text_date: str = "date")
     ).where(F.col("reason").isNotNull())
 
 
-def _ordering(spec: FeedSpec, cols: list[str]) -> list[Column]:
-    """Greatest first: delivery time, figures (nulls lowest), then every other column."""
+def _ordering(spec: FeedSpec, cols: list[str]) -> list[str]:
+    """Columns in pick order, greatest first: delivery time, figures, then every other column."""
     lead = [spec.delivered, *spec.figures]
     rest = [c for c in cols if c not in lead and c not in ("date", *spec.key)]
-    return [F.col(c).desc_nulls_last() for c in lead + rest]
+    return lead + rest
 
 
 def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True) -> DataFrame:
@@ -68,6 +67,13 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True) ->
     the other columns unchanged (NaN turned to null in ``spec.nan_columns``)
     and, when ``with_versions``, ``n_versions``: the number of distinct
     source rows of the key, all columns compared.
+
+    The pick is ``max`` of a struct ordered as the rule says (Spark orders
+    null fields lowest), so it is associative: every task reduces its own
+    rows per key before the shuffle, and a key or a group of copies holding
+    a large share of the rows never reaches one task whole.  Counting
+    versions first removes exact repeats the same way, with a partial
+    aggregation in every task.
     """
     cols = raw.columns
     source = raw.withColumn("_date_text", F.col(spec.text_date))
@@ -75,20 +81,18 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True) ->
         F.col(spec.text_date).isNotNull()
     )
     key = [spec.text_date, *spec.key]
-    distinct = source.repartition(*key)
     if with_versions:
         # Exact repeats are one version: the date text takes part, so two
-        # spellings of one day are two versions of the key.  Without the
-        # count, repeats need no removal: identical rows tie in the pick.
-        distinct = distinct.dropDuplicates([*cols, "_date_text"])
+        # spellings of one day are two versions of the key.
+        source = source.dropDuplicates([*cols, "_date_text"])
     for c in spec.nan_columns:
-        distinct = distinct.withColumn(c, F.when(~F.isnan(c), F.col(c)))
+        source = source.withColumn(c, F.when(~F.isnan(c), F.col(c)))
     order = _ordering(spec, [*cols, "_date_text"])
-    w = Window.partitionBy(*key).orderBy(*order)
-    ranked = distinct.withColumn("_rn", F.row_number().over(w))
+    aggs = [F.max(F.struct(*[F.col(c) for c in order])).alias("_pick")]
     if with_versions:
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = ranked.withColumn("n_versions", F.count(F.lit(1)).over(whole))
-    out = ranked.where(F.col("_rn") == 1).drop("_rn", "_date_text")
+        aggs.append(F.count(F.lit(1)).alias("n_versions"))
+    picked = source.groupBy(*key).agg(*aggs)
     first = [spec.text_date, *[c for c in cols if c != spec.text_date]]
-    return out.select(*first, *(["n_versions"] if with_versions else []))
+    out = picked.select(*[F.col(c) if c in key else F.col(f"_pick.{c}").alias(c) for c in first],
+                        *(["n_versions"] if with_versions else []))
+    return out

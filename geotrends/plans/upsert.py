@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrends.operators.current import PLACE_FEED, current_rows
@@ -22,19 +22,19 @@ def merge_actions(first: DataFrame, second: DataFrame) -> DataFrame:
     both and ``second`` supplies the current row; ``keep`` otherwise.  On a
     full tie the stored row stays, so re-merging never updates.
     """
-    tagged = first.withColumn("_batch", F.lit(1)).unionByName(second.withColumn("_batch", F.lit(2)))
-    w = Window.partitionBy(*PLACE_KEY).orderBy(*clean_ordering(PLACE_FEED, first.columns), F.col("_batch").asc())
-    whole = Window.partitionBy(*PLACE_KEY)
-    ranked = (
-        tagged.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_in_first", F.max(F.col("_batch") == 1).over(whole))
+    tagged = first.withColumn("_first", F.lit(1)).unionByName(second.withColumn("_first", F.lit(0)))
+    order = clean_ordering(PLACE_FEED, first.columns) + ["_first"]
+    picked = tagged.groupBy(*PLACE_KEY).agg(
+        F.max(F.struct(*[F.col(c) for c in order])).alias("_pick"),
+        F.max("_first").alias("_in_first"),
     )
     action = (
-        F.when(F.col("_batch") == 1, F.lit("keep"))
-        .when(F.col("_in_first"), F.lit("update"))
+        F.when(F.col("_pick._first") == 1, F.lit("keep"))
+        .when(F.col("_in_first") == 1, F.lit("update"))
         .otherwise(F.lit("insert"))
     )
-    return ranked.where(F.col("_rn") == 1).withColumn("action", action).drop("_rn", "_batch", "_in_first")
+    return picked.select(*PLACE_KEY, *[F.col(f"_pick.{c}").alias(c) for c in first.columns if c not in PLACE_KEY],
+                         action.alias("action"))
 
 
 def upsert_place_revisions(raw: DataFrame, table: str, work: str,
