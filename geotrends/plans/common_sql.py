@@ -1,6 +1,6 @@
-"""DuckDB text of the shared clean inputs, used by the reference SQL of each job.
+"""DuckDB text of the shared clean inputs, used by the expected-result SQL of each job.
 
-The reference SQL states what a job returns over the raw tables (registered
+The expected-result SQL states what a job returns over the raw tables (registered
 as views under their own names) so tests can compare the Spark plan with an
 independent engine.  Each piece below is a CTE list entry.
 """

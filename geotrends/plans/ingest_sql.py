@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ingest jobs of place, area, population and shape tables."""
+"""Expected-result SQL (DuckDB) for the ingest jobs of place, area, population and shape tables."""
 
 from geotrends.plans.common_sql import (
     CURRENT_AREAS_CTE,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the local-area jobs in :mod:`geotrends.plans.local_area`."""
+"""Expected-result SQL (DuckDB) for the local-area jobs in :mod:`geotrends.plans.local_area`."""
 
 from geotrends.plans.common_sql import CURRENT_AREAS_CTE, POPULATIONS_CTE, with_ctes
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data-quality jobs in :mod:`geotrends.plans.quality`."""
+"""Expected-result SQL (DuckDB) for the data-quality jobs in :mod:`geotrends.plans.quality`."""
 
 from geotrends.plans.common_sql import (
     CURRENT_AREAS_CTE,

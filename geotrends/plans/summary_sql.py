@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the summary and ingest jobs of the world and continent series."""
+"""Expected-result SQL (DuckDB) for the summary and ingest jobs of the world and continent series."""
 
 from geotrends.plans.common_sql import WORLD_CTE, parse_day_sql, with_ctes
 

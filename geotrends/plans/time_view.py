@@ -8,6 +8,7 @@ rather than one date per request.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from geotrends.functions.dates import parse_day
 from geotrends.functions.numbers import log_size
 from geotrends.operators.geo import assign_viewports, filter_viewport
 from geotrends.operators.ranking import (
-    metric_column,
     rank_regions,
     select_metric,
     sum_by_region,
@@ -245,6 +245,11 @@ def all_view_frames(places: DataFrame, world: DataFrame) -> DataFrame:
     )
 
 
+def location_frames_all_views_job(spark: SparkSession, base: str) -> DataFrame:
+    """:func:`all_view_frames` over the raw feeds under ``base``."""
+    return all_view_frames(current_places(spark, base), world_series(spark, base))
+
+
 def land_features(raw_land: DataFrame) -> DataFrame:
     """Valid land shapes with the properties drawn on the map."""
     from geotrends.plans.ingest import profile_shapes
@@ -292,10 +297,11 @@ def time_evolution_tab_refresh(spark: SparkSession, base: str, out: str) -> Data
     output replaces its previous version.  Returns ``(output, n_rows)``.
     """
     from geotrends.sources.geojson import write_features
-    from geotrends.sources.sinks import write_table
+    from geotrends.sources.sinks import materialize, remove_path, write_table
 
-    # The current rows feed both outputs: pick them once, into the checkpoint folder.
-    places = current_places(spark, base).checkpoint()
+    # The current rows feed both outputs: pick them once into a work table.
+    scratch = f"{out}/_work-{uuid.uuid4().hex}"
+    places = materialize(current_places(spark, base), scratch)
     world = world_series(spark, base)
     frames = all_view_frames(places, world)
     write_table(frames.repartitionByRange("view", "date", "region"), f"{out}/location_frames", ["view", "date"])
@@ -303,6 +309,7 @@ def time_evolution_tab_refresh(spark: SparkSession, base: str, out: str) -> Data
     write_table(boards, f"{out}/region_leaderboard", ["view"])
     write_features(land_features(read_raw(spark, base, "land_polygons")), f"{out}/land_features",
                    geometry="geometry", id_col="land_id")
+    remove_path(spark, scratch)
     parts = [
         ("location_frames", spark.read.parquet(f"{out}/location_frames")),
         ("region_leaderboard", spark.read.parquet(f"{out}/region_leaderboard")),

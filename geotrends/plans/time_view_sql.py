@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the time-view jobs in :mod:`geotrends.plans.time_view`.
+"""Expected-result SQL (DuckDB) for the time-view jobs in :mod:`geotrends.plans.time_view`.
 
 Each constant states, over the raw tables registered as views under their
 own names, what the job of the same name returns with its default
@@ -66,6 +66,18 @@ SELECT p.date, region, province, lat, long, p.cases AS value, {_SIZE.format(v='p
 FROM current_places p LEFT JOIN world w ON p.date = w.date
 """
 
+LOCATION_FRAMES_ALL_VIEWS_SQL = with_ctes(CURRENT_PLACES_CTE, WORLD_CTE, """
+views AS (
+  SELECT 'cases' AS view, date, region, province, lat, long, cases AS value FROM current_places
+  UNION ALL SELECT 'deaths', date, region, province, lat, long, deaths FROM current_places
+  UNION ALL SELECT 'new_cases', date, region, province, lat, long, new_cases FROM current_places
+  UNION ALL SELECT 'new_deaths', date, region, province, lat, long, new_deaths FROM current_places)
+""") + f"""
+SELECT v.view, v.date, region, province, lat, long, v.value, {_SIZE.format(v='v.value')} AS size,
+       w.cases AS global_cases, w.deaths AS global_deaths
+FROM views v LEFT JOIN world w ON v.date = w.date
+"""
+
 OPENING_FRAME_SQL = with_ctes(CURRENT_PLACES_CTE, WORLD_CTE) + f"""
 SELECT p.date, region, province, lat, long, p.cases AS value, {_SIZE.format(v='p.cases')} AS size,
        w.cases AS global_cases, w.deaths AS global_deaths

@@ -2,16 +2,18 @@
 
 from geotrends.sources.tables import RAW_SCHEMAS, read_raw, scan_csv, table_path
 from geotrends.sources.geojson import scan_boundaries, write_features
-from geotrends.sources.sinks import publish_table, work_path, write_table
+from geotrends.sources.sinks import materialize, publish_table, work_path, work_root, write_table
 
 __all__ = [
     "RAW_SCHEMAS",
+    "materialize",
     "publish_table",
     "read_raw",
     "scan_boundaries",
     "scan_csv",
     "table_path",
     "work_path",
+    "work_root",
     "write_features",
     "write_table",
 ]

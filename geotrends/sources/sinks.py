@@ -5,17 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def work_root(spark: SparkSession) -> str:
+    """The shared folder jobs write their tables and checkpoints under.
+
+    The session's checkpoint folder (``spark.checkpoint.dir``, or the one
+    set on the context) when there is one, else the session's warehouse
+    location.  Either must name storage every executor can reach.
+    """
+    root = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return root.rstrip("/")
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint folder.
+    """A folder under :func:`work_root`."""
+    return "/".join([work_root(spark), *[p.strip("/") for p in parts]])
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder`` and return it read back, cutting its lineage.
 
-    The root comes from the session setting ``spark.checkpoint.dir`` (or the
-    context's checkpoint folder), which must name storage every executor can
-    reach.  Jobs publish their tables and keep streaming checkpoints there.
+    Later uses read the written rows instead of recomputing the plan, and a
+    lost executor costs a re-read rather than a rerun of the whole plan.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -54,16 +71,21 @@ def remove_path(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def rewrite_partitions(df: DataFrame, path: str, partition_by: list[str], staging: str) -> None:
+def rewrite_partitions(df: DataFrame, path: str, partition_by: list[str], staging: str,
+                       cluster_by: list[str] | None = None) -> None:
     """Replace the partitions of ``path`` that ``df`` covers, leaving the others.
 
     ``df`` may be computed from ``path`` itself: it is first written to the
     ``staging`` folder (a new folder, made and removed here), which cuts
-    its lineage, and then copied in with dynamic partition overwrite.
+    its lineage, and then copied in with dynamic partition overwrite.  Rows
+    are range-partitioned on the partition columns (then ``cluster_by``)
+    before the copy, so each task writes a contiguous slice and the file
+    count stays near the task count plus the partition count.
     """
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
+    staged = staged.repartitionByRange(*partition_by, *(cluster_by or []))
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     remove_path(spark, staging)

@@ -52,12 +52,13 @@ def stream_continent_aligned(spark: SparkSession, cases_source: str, vaccination
         repeated = combined.groupBy("side", "date", "continent").count().where(F.col("count") > 1).limit(5).collect()
         if repeated:
             raise KeyViolation(f"continent key repeated with different values: {[r.asDict() for r in repeated]}")
-        rewrite_partitions(combined, sides, ["date"], f"{out}/work/sides-{epoch_id}")
+        rewrite_partitions(combined, sides, ["date"], f"{out}/work/sides-{epoch_id}", cluster_by=["continent"])
         touched = spark.read.parquet(sides).join(rows.select("date").distinct(), "date", "left_semi")
         left = touched.where(F.col("side") == "left").select("date", "continent", *LEFT)
         right = touched.where(F.col("side") == "right").select("date", "continent", *RIGHT)
         aligned = align_series(left, right, ["date", "continent"], check=False).select(*CONTINENT_COLUMNS)
-        rewrite_partitions(aligned, f"{out}/aligned", ["date"], f"{out}/work/aligned-{epoch_id}")
+        rewrite_partitions(aligned, f"{out}/aligned", ["date"], f"{out}/work/aligned-{epoch_id}",
+                           cluster_by=["continent"])
 
     run_to_end(cases.unionByName(vaccinations), apply, f"{out}/_checkpoint")
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the streaming jobs: after all input, each equals a batch result."""
+"""Expected-result SQL (DuckDB) for the streaming jobs: after all input, each equals a batch result."""
 
 from geotrends.plans.common_sql import CURRENT_AREAS_CTE, CURRENT_PLACES_CTE, with_ctes
 from geotrends.plans.ingest_sql import QUARANTINE_PLACE_ROWS_SQL

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the raw tables and compare with a Spark result."""
+"""Run expected-result SQL in DuckDB over the raw tables and compare with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement of its result, by query name."""
+"""Each job with a DuckDB statement of its expected result, by query name."""
 
 from geotrends.plans import (
     ingest, ingest_sql, local_area, local_area_sql, quality, quality_sql, summary, summary_sql,
@@ -10,6 +10,8 @@ BATCH = {
     "region_leaderboard": (time_view.region_leaderboard_job, time_view_sql.REGION_LEADERBOARD_SQL),
     "location_frames": (time_view.location_frames_job, time_view_sql.LOCATION_FRAMES_SQL),
     "opening_frame": (time_view.opening_frame_job, time_view_sql.OPENING_FRAME_SQL),
+    "location_frames_all_views": (time_view.location_frames_all_views_job,
+                                  time_view_sql.LOCATION_FRAMES_ALL_VIEWS_SQL),
     "region_daily_totals": (time_view.region_daily_totals_job, time_view_sql.REGION_DAILY_TOTALS_SQL),
     "region_rank_all": (time_view.region_rank_all_job, time_view_sql.REGION_RANK_ALL_SQL),
     "region_leaderboard_all_views": (time_view.region_leaderboard_all_views_job,

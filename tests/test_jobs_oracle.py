@@ -1,4 +1,4 @@
-"""Every job whose result can be stated exactly, compared with its reference SQL in DuckDB."""
+"""Every job whose result can be stated exactly, compared with its expected-result SQL in DuckDB."""
 
 import pytest
 
@@ -16,12 +16,12 @@ DIRT_SENSITIVE = [
 
 
 @pytest.mark.parametrize("name", sorted(BATCH))
-def test_job_matches_reference_sql(spark, small, name):
+def test_job_matches_expected_sql(spark, small, name):
     job, sql = BATCH[name]
     assert compare(job(spark, small), small, sql) == []
 
 
 @pytest.mark.parametrize("name", DIRT_SENSITIVE)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd, name):
     job, sql = BATCH[name]
     assert compare(job(spark, odd), odd, sql) == []
