@@ -59,7 +59,8 @@ def _ordering(spec: FeedSpec, cols: list[str]) -> list[str]:
     return lead + rest
 
 
-def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True) -> DataFrame:
+def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True,
+                 columns: list[str] | None = None) -> DataFrame:
     """One row per (date, key): the key's current revision.
 
     ``raw`` holds the feed as delivered, with text dates.  Rows with an
@@ -68,6 +69,11 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True) ->
     and, when ``with_versions``, ``n_versions``: the number of distinct
     source rows of the key, all columns compared.
 
+    ``columns`` (without versions only) names the columns a caller needs
+    besides the key.  Columns not named are then neither read nor used as
+    last tie-breakers: rows that tie on delivery time and figures differ
+    only in such columns, so the named ones come out the same.
+
     The pick is ``max`` of a struct ordered as the rule says (Spark orders
     null fields lowest), so it is associative: every task reduces its own
     rows per key before the shuffle, and a key or a group of copies holding
@@ -75,7 +81,13 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True) ->
     versions first removes exact repeats the same way, with a partial
     aggregation in every task.
     """
+    if columns is not None and with_versions:
+        raise ValueError("versions are counted over all columns")
     cols = raw.columns
+    if columns is not None:
+        keep = [spec.delivered, *spec.figures, *columns]
+        cols = [c for c in cols if c in (spec.text_date, *spec.key) or c in keep]
+        raw = raw.select(*cols)
     source = raw.withColumn("_date_text", F.col(spec.text_date))
     source = source.withColumn(spec.text_date, parse_day(spec.text_date)).where(
         F.col(spec.text_date).isNotNull()
@@ -87,7 +99,7 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True) ->
         source = source.dropDuplicates([*cols, "_date_text"])
     for c in spec.nan_columns:
         source = source.withColumn(c, F.when(~F.isnan(c), F.col(c)))
-    order = _ordering(spec, [*cols, "_date_text"])
+    order = _ordering(spec, cols if columns is not None else [*cols, "_date_text"])
     aggs = [F.max(F.struct(*[F.col(c) for c in order])).alias("_pick")]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("n_versions"))

@@ -11,9 +11,14 @@ from geotrends.operators.current import AREA_FEED, PLACE_FEED, current_rows
 from geotrends.sources.tables import read_raw
 
 
-def current_places(spark: SparkSession, base: str, with_versions: bool = False) -> DataFrame:
-    """Current place rows: one per (date, region, province), latest revision."""
-    return current_rows(read_raw(spark, base, "geo_time_evolution"), PLACE_FEED, with_versions)
+def current_places(spark: SparkSession, base: str, with_versions: bool = False,
+                   columns: list[str] | None = None) -> DataFrame:
+    """Current place rows: one per (date, region, province), latest revision.
+
+    ``columns`` limits the other columns read and returned (see
+    :func:`~geotrends.operators.current.current_rows`).
+    """
+    return current_rows(read_raw(spark, base, "geo_time_evolution"), PLACE_FEED, with_versions, columns)
 
 
 def current_areas(spark: SparkSession, base: str, with_versions: bool = False) -> DataFrame:

@@ -86,7 +86,7 @@ def region_daily_totals(places: DataFrame) -> DataFrame:
 
 
 def region_daily_totals_job(spark: SparkSession, base: str) -> DataFrame:
-    return region_daily_totals(current_places(spark, base))
+    return region_daily_totals(current_places(spark, base, columns=FOUR_VIEWS))
 
 
 def region_leaderboard(places: DataFrame, measure: str = "cases", mode: str = "total",
@@ -105,7 +105,7 @@ def region_leaderboard(places: DataFrame, measure: str = "cases", mode: str = "t
 def region_leaderboard_job(spark: SparkSession, base: str, measure: str = "cases", mode: str = "total",
                            date: _dt.date | str | None = None, k: int = 11) -> DataFrame:
     """:func:`region_leaderboard` over the raw feed under ``base``."""
-    return region_leaderboard(current_places(spark, base), measure, mode, date, k)
+    return region_leaderboard(current_places(spark, base, columns=FOUR_VIEWS), measure, mode, date, k)
 
 
 def region_rank_all(places: DataFrame, measure: str = "cases", mode: str = "total") -> DataFrame:
@@ -115,7 +115,7 @@ def region_rank_all(places: DataFrame, measure: str = "cases", mode: str = "tota
 
 
 def region_rank_all_job(spark: SparkSession, base: str, measure: str = "cases", mode: str = "total") -> DataFrame:
-    return region_rank_all(current_places(spark, base), measure, mode)
+    return region_rank_all(current_places(spark, base, columns=FOUR_VIEWS), measure, mode)
 
 
 def region_leaderboard_all_views(places: DataFrame, k: int = 11) -> DataFrame:
@@ -131,7 +131,7 @@ def region_leaderboard_all_views(places: DataFrame, k: int = 11) -> DataFrame:
 
 
 def region_leaderboard_all_views_job(spark: SparkSession, base: str) -> DataFrame:
-    return region_leaderboard_all_views(current_places(spark, base))
+    return region_leaderboard_all_views(current_places(spark, base, columns=FOUR_VIEWS))
 
 
 # --- viewports ------------------------------------------------------------------
@@ -212,7 +212,8 @@ def playback_frames(places: DataFrame, world: DataFrame, days: DataFrame) -> Dat
 
 
 def playback_frames_job(spark: SparkSession, base: str) -> DataFrame:
-    return playback_frames(current_places(spark, base), world_series(spark, base), place_days(spark, base))
+    places = current_places(spark, base, columns=FOUR_VIEWS)
+    return playback_frames(places, world_series(spark, base), place_days(spark, base))
 
 
 def approx_reporting_places(places: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -223,7 +224,7 @@ def approx_reporting_places(places: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_reporting_places_job(spark: SparkSession, base: str) -> DataFrame:
-    return approx_reporting_places(current_places(spark, base))
+    return approx_reporting_places(current_places(spark, base, columns=[]))
 
 
 # --- publishing ------------------------------------------------------------------

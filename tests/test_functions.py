@@ -62,6 +62,11 @@ def test_metric_label_and_format_date(spark):
         dt.date(2021, 4, 4)]
 
 
+def test_to_day_drops_time(spark):
+    got = col_values(spark, [dt.datetime(2021, 3, 7, 23, 59)], "x timestamp_ntz", G.to_day)
+    assert got == [dt.date(2021, 3, 7)]
+
+
 def test_nan_to_null_and_fill(spark):
     assert col_values(spark, [float("nan"), 1.5, None], "x double", G.nan_to_null) == [None, 1.5, None]
     assert col_values(spark, [float("nan"), -1.9, None], "x double", G.fill_and_truncate) == [0, -1, 0]

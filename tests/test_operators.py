@@ -175,3 +175,12 @@ def test_category_domain_and_unpivot(spark):
     df = spark.createDataFrame([("b", 1, 2), ("a", None, 3), (None, 5, 6)], "c string, x bigint, y bigint")
     assert [tuple(r) for r in category_domain(df, "c").orderBy("position").collect()] == [("a", 0), ("b", 1)]
     assert unpivot_metrics(df, ["c"], ["x", "y"]).count() == 6
+
+
+def test_pruned_pick_equals_full_pick(places_raw):
+    cols = ["date", "region", "province", "cases", "new_cases"]
+    full = current_rows(places_raw, PLACE_FEED, with_versions=False).select(*cols)
+    pruned = current_rows(places_raw, PLACE_FEED, with_versions=False, columns=["cases", "new_cases"]).select(*cols)
+    assert sorted(map(tuple, full.collect()), key=str) == sorted(map(tuple, pruned.collect()), key=str)
+    with pytest.raises(ValueError):
+        current_rows(places_raw, PLACE_FEED, with_versions=True, columns=["cases"])

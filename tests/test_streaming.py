@@ -100,3 +100,30 @@ def test_continent_stream_matches_batch_and_fails_on_conflicts(spark, small, odd
 def test_single_file_source(spark, small):
     stream = file_stream(spark, small + "/global_by_day.parquet", RAW_SCHEMAS["global_by_day"])
     assert stream.isStreaming
+
+
+def test_rate_map_stream_matches_batch(spark, small, scratch):
+    from geotrends.plans.local_area_sql import AREA_RATES_SQL
+    from geotrends.plans.local_area import AREA_RATE_COLUMNS
+
+    src = scratch + "/feed"
+    for k, part in enumerate(delivery_parts(spark, small, "local_uk", 2)):
+        deliver(part, src, k)
+    out = scratch + "/out"
+    reports.stream_area_current(
+        spark, feed_folder(src), out, max_files_per_trigger=1,
+        populations=read_raw(spark, small, "local_authority_populations"),
+        boundaries=read_raw(spark, small, "la_districts_dec19"),
+    )
+    rates = spark.read.parquet(out + "/area_rates").select(*AREA_RATE_COLUMNS)
+    assert compare(rates, small, AREA_RATES_SQL) == []
+
+
+def test_quarantine_stream_keeps_repeats_once_per_delivery(spark, small, scratch):
+    out = scratch + "/out"
+    source = small + "/geo_time_evolution.parquet"
+    reports.stream_place_quarantine(spark, source, out)
+    # A second run over the same files delivers nothing new.
+    reports.stream_place_quarantine(spark, source, out)
+    rows = reports.read_quarantine(spark, out, reports.QUARANTINE_PLACE_COLUMNS)
+    assert compare(rows, small, QUARANTINE_PLACE_ROWS_SQL) == []
