@@ -39,11 +39,6 @@ AREA_FEED = FeedSpec(
 )
 
 
-def with_day(raw: DataFrame, text_date: str = "date") -> DataFrame:
-    """Parse the text date in place; rows whose date is unusable are dropped."""
-    return raw.withColumn(text_date, parse_day(text_date)).where(F.col(text_date).isNotNull())
-
-
 def quarantine_rows(raw: DataFrame, columns: list[str], text_date: str = "date") -> DataFrame:
     """Raw rows whose date is missing or unreadable, with the reason; repeats kept."""
     reason = day_text_problem(text_date)
@@ -52,7 +47,7 @@ def quarantine_rows(raw: DataFrame, columns: list[str], text_date: str = "date")
     ).where(F.col("reason").isNotNull())
 
 
-def _ordering(spec: FeedSpec, cols: list[str]) -> list[str]:
+def pick_order(spec: FeedSpec, cols: list[str]) -> list[str]:
     """Columns in pick order, greatest first: delivery time, figures, then every other column."""
     lead = [spec.delivered, *spec.figures]
     rest = [c for c in cols if c not in lead and c not in ("date", *spec.key)]
@@ -99,7 +94,7 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True,
         source = source.dropDuplicates([*cols, "_date_text"])
     for c in spec.nan_columns:
         source = source.withColumn(c, F.when(~F.isnan(c), F.col(c)))
-    order = _ordering(spec, cols if columns is not None else [*cols, "_date_text"])
+    order = pick_order(spec, cols if columns is not None else [*cols, "_date_text"])
     aggs = [F.max(F.struct(*[F.col(c) for c in order])).alias("_pick")]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("n_versions"))

@@ -7,8 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrends.operators.current import PLACE_FEED, current_rows
-from geotrends.operators.merge import clean_ordering, merge_current
+from geotrends.operators.current import PLACE_FEED, current_rows, pick_order
+from geotrends.operators.merge import merge_current
 from geotrends.sources.sinks import work_path
 from geotrends.sources.tables import read_raw
 
@@ -23,7 +23,7 @@ def merge_actions(first: DataFrame, second: DataFrame) -> DataFrame:
     full tie the stored row stays, so re-merging never updates.
     """
     tagged = first.withColumn("_first", F.lit(1)).unionByName(second.withColumn("_first", F.lit(0)))
-    order = clean_ordering(PLACE_FEED, first.columns) + ["_first"]
+    order = pick_order(PLACE_FEED, first.columns) + ["_first"]
     picked = tagged.groupBy(*PLACE_KEY).agg(
         F.max(F.struct(*[F.col(c) for c in order])).alias("_pick"),
         F.max("_first").alias("_in_first"),
