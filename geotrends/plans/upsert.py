@@ -44,8 +44,10 @@ def upsert_place_revisions(raw: DataFrame, table: str, work: str,
     Returns the table after the merge with each key's merge action.
     """
     spark = raw.sparkSession
-    first_raw = raw.where(F.col("reported_at") < F.lit(cutoff))
-    second_raw = raw.where(F.col("reported_at") >= F.lit(cutoff))
+    # Delivery times have no time zone; compare with a zone-less literal.
+    boundary = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    first_raw = raw.where(F.col("reported_at") < boundary)
+    second_raw = raw.where(F.col("reported_at") >= boundary)
     first = current_rows(first_raw, PLACE_FEED, with_versions=False)
     second = current_rows(second_raw, PLACE_FEED, with_versions=False)
     (first.repartitionByRange(*PLACE_KEY).write.mode("overwrite").partitionBy("date").parquet(table))

@@ -1,5 +1,3 @@
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from compare import compare
@@ -14,7 +12,7 @@ CURRENT_SQL = with_ctes(CURRENT_PLACES_CTE) + (
 
 def test_merge_in_any_split_equals_whole_and_repeats_are_no_ops(spark, small, scratch):
     raw = read_raw(spark, small, "geo_time_evolution")
-    cut = F.lit(dt.datetime(2020, 11, 1))
+    cut = F.lit("2020-11-01 00:00:00").cast("timestamp_ntz")
     late = current_rows(raw.where(F.col("reported_at") >= cut), PLACE_FEED, with_versions=False)
     early = current_rows(raw.where(F.col("reported_at") < cut), PLACE_FEED, with_versions=False)
     table, work = scratch + "/table", scratch + "/work"
