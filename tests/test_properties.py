@@ -1,11 +1,14 @@
 """Property tests: the Spark operators against small brute-force answers."""
 
 import datetime as dt
+import os
+import uuid
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from geotrends.operators.current import PLACE_FEED, current_rows
+from geotrends.operators.merge import merge_current
 from geotrends.operators.ranking import rank_regions
 from geotrends.operators.reshape import stack_offsets
 from geotrends.sources.tables import RAW_SCHEMAS
@@ -65,3 +68,25 @@ def test_ranks_are_contiguous(spark, rows):
     for d in {r.date for r in ranked}:
         ranks = sorted(r["rank"] for r in ranked if r.date == d)
         assert ranks == list(range(len(ranks)))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(report, st.integers(0, 2)), min_size=1, max_size=14), st.permutations([0, 1, 2]))
+def test_merging_batches_in_any_order_equals_one_pick(spark, scratch, tagged, order):
+    rows = [(d, r, p, 1.0, 2.0, c, de, nc, nd, dt.datetime(2021, 3, 9, h))
+            for (d, r, p, c, de, nc, nd, h), _ in tagged]
+    batches = {b: [row for row, (_, tag) in zip(rows, tagged) if tag == b] for b in range(3)}
+    schema = RAW_SCHEMAS["geo_time_evolution"]
+    table = f"{scratch}/t-{uuid.uuid4().hex}"
+    for b in order:
+        if not batches[b]:
+            continue
+        part = current_rows(spark.createDataFrame(batches[b], schema), PLACE_FEED, with_versions=False)
+        if part.isEmpty():
+            continue
+        merge_current(part, table, PLACE_FEED, f"{scratch}/work").release()
+    whole = current_rows(spark.createDataFrame(rows, schema), PLACE_FEED, with_versions=False)
+    want = sorted(map(tuple, whole.collect()), key=str)
+    got = [] if not os.path.exists(table) else sorted(
+        map(tuple, spark.read.parquet(table).select(*whole.columns).collect()), key=str)
+    assert got == want
