@@ -72,3 +72,27 @@ def test_feature_lines_hold_every_area_rate_column(spark, small, scratch):
     out = export_area_features(rates, os.path.join(scratch, "areas"))
     assert out.count() == rates.count()
     assert out.where(F.col("n_properties") != 8).count() == 0
+
+
+def test_each_feature_line_gives_back_its_map_row(spark, small, scratch):
+    from geotrends.plans.local_area import AREA_RATE_COLUMNS, area_rates_job, export_area_features
+
+    rates = area_rates_job(spark, small)
+    out = os.path.join(scratch, "areas")
+    export_area_features(rates, out)
+    lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    by_code = {f["id"]: f for f in lines}
+    rows = rates.collect()
+    assert len(lines) == len(rows) == len(by_code)
+    for row in rows:
+        feature = by_code[row.lad19cd]
+        assert feature["type"] == "Feature"
+        assert feature["geometry"] == json.loads(row.geometry)
+        props = feature["properties"]
+        assert sorted(props) == sorted(c for c in AREA_RATE_COLUMNS if c not in ("lad19cd", "geometry"))
+        for c in props:
+            value = row[c].isoformat() if isinstance(row[c], dt.date) else row[c]
+            assert props[c] == value, (row.lad19cd, c)
+    back = {r.id: r for r in scan_boundaries(spark, out, ["lad19nm", "area_name"]).collect()}
+    assert {code: json.loads(r.geometry) for code, r in back.items()} == {
+        r.lad19cd: json.loads(r.geometry) for r in rows}
