@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrends.functions.dates import parse_day
+from geotrends.functions.geojson import geometry_profile
 from geotrends.functions.numbers import log_size
 from geotrends.operators.geo import assign_viewports, filter_viewport
 from geotrends.operators.ranking import (
@@ -25,7 +26,10 @@ from geotrends.operators.ranking import (
     zero_if_empty_sum,
 )
 from geotrends.operators.snapshots import frame_sequence, snapshot_at
+from geotrends.plans.ingest import profile_shapes
 from geotrends.plans.inputs import current_places, world_series
+from geotrends.sources.geojson import write_features
+from geotrends.sources.sinks import materialize, remove_path, work_path, write_table
 from geotrends.sources.tables import read_raw
 
 FOUR_VIEWS = ["cases", "deaths", "new_cases", "new_deaths"]
@@ -253,8 +257,6 @@ def location_frames_all_views_job(spark: SparkSession, base: str) -> DataFrame:
 
 def land_features(raw_land: DataFrame) -> DataFrame:
     """Valid land shapes with the properties drawn on the map."""
-    from geotrends.plans.ingest import profile_shapes
-
     valid, _ = profile_shapes(raw_land.select("land_id", "featurecla", "scalerank", "min_zoom", "geometry"),
                               ["land_id", "featurecla", "scalerank", "min_zoom"])
     return valid.select("land_id", "featurecla", "scalerank", "min_zoom", "geometry")
@@ -262,8 +264,6 @@ def land_features(raw_land: DataFrame) -> DataFrame:
 
 def read_land_features(spark: SparkSession, path: str) -> DataFrame:
     """Summary of written land features: one row per line."""
-    from geotrends.functions.geojson import geometry_profile
-
     v = F.col("value")
     lines = spark.read.text(path)
     return lines.select(
@@ -279,15 +279,11 @@ def read_land_features(spark: SparkSession, path: str) -> DataFrame:
 
 def export_land_features(raw_land: DataFrame, path: str) -> DataFrame:
     """Write valid land shapes as GeoJSON features, one per line, and read them back."""
-    from geotrends.sources.geojson import write_features
-
     write_features(land_features(raw_land), path, geometry="geometry", id_col="land_id")
     return read_land_features(raw_land.sparkSession, path)
 
 
 def export_land_features_job(spark: SparkSession, base: str) -> DataFrame:
-    from geotrends.sources.sinks import work_path
-
     return export_land_features(read_raw(spark, base, "land_polygons"), work_path(spark, "geotrends", "land_features"))
 
 
@@ -297,9 +293,6 @@ def time_evolution_tab_refresh(spark: SparkSession, base: str, out: str) -> Data
     Frames are partitioned by view and date, leaderboards by view; each
     output replaces its previous version.  Returns ``(output, n_rows)``.
     """
-    from geotrends.sources.geojson import write_features
-    from geotrends.sources.sinks import materialize, remove_path, write_table
-
     # The current rows feed both outputs: pick them once into a work table.
     scratch = f"{out}/_work-{uuid.uuid4().hex}"
     places = materialize(current_places(spark, base), scratch)
@@ -324,6 +317,4 @@ def time_evolution_tab_refresh(spark: SparkSession, base: str, out: str) -> Data
 
 
 def time_evolution_tab_refresh_job(spark: SparkSession, base: str) -> DataFrame:
-    from geotrends.sources.sinks import work_path
-
     return time_evolution_tab_refresh(spark, base, work_path(spark, "geotrends", "time_evolution"))
