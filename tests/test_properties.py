@@ -2,11 +2,14 @@
 
 import datetime as dt
 import os
+import re
 import uuid
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from geotrends.functions.dates import parse_day
+from geotrends.functions.numbers import parse_grouped_number
 from geotrends.operators.current import PLACE_FEED, current_rows
 from geotrends.operators.merge import merge_current
 from geotrends.operators.ranking import rank_regions
@@ -90,3 +93,39 @@ def test_merging_batches_in_any_order_equals_one_pick(spark, scratch, tagged, or
     got = [] if not os.path.exists(table) else sorted(
         map(tuple, spark.read.parquet(table).select(*whole.columns).collect()), key=str)
     assert got == want
+
+
+def _python_day(text):
+    """The date rule in plain Python: y-m-d, 4-digit year, 1-2 digit month and day, a real day."""
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+        return None
+    y, m, d = (int(p) for p in text.split("-"))
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+day_text = st.one_of(
+    st.builds(lambda y, m, d, pm, pd: f"{y:04d}-{m:0{pm}d}-{d:0{pd}d}",
+              st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32),
+              st.sampled_from([1, 2, 3]), st.sampled_from([1, 2, 3])),
+    st.text("0123456789-/ ", max_size=12),
+    st.none(),
+)
+
+
+@SETTINGS
+@given(st.lists(day_text, min_size=1, max_size=30))
+def test_parse_day_matches_plain_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_day("t")).collect()]
+    assert got == [_python_day(t) for t in texts]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 10**12), st.booleans(), st.booleans()), min_size=1, max_size=20))
+def test_grouped_numbers_parse_back(spark, items):
+    texts = [(f"{n:,}" if grouped else str(n)) + ("  " if padded else "") for n, grouped, padded in items]
+    df = spark.createDataFrame([(" " + t if padded else t,) for t, (_, _, padded) in zip(texts, items)], "t string")
+    assert [r[0] for r in df.select(parse_grouped_number("t")).collect()] == [n for n, _, _ in items]
