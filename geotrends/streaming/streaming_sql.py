@@ -4,7 +4,11 @@ from geotrends.plans.common_sql import CURRENT_AREAS_CTE, CURRENT_PLACES_CTE, wi
 from geotrends.plans.ingest_sql import QUARANTINE_PLACE_ROWS_SQL
 from geotrends.plans.local_area_sql import AREA_RATES_SQL
 from geotrends.plans.summary_sql import HEADLINE_SUMMARY_SQL, INGEST_CONTINENT_SERIES_SQL
-from geotrends.plans.time_view_sql import REGION_DAILY_TOTALS_SQL, REGION_LEADERBOARD_SQL
+from geotrends.plans.time_view_sql import (
+    LOCATION_FRAMES_ALL_VIEWS_SQL,
+    REGION_DAILY_TOTALS_SQL,
+    REGION_LEADERBOARD_SQL,
+)
 
 STREAM_PLACE_CURRENT_SQL = with_ctes(CURRENT_PLACES_CTE) + """
 SELECT date, region, province, lat, long, cases, deaths, new_cases, new_deaths, reported_at FROM current_places
@@ -20,3 +24,4 @@ STREAM_REGION_LEADERBOARD_SQL = REGION_LEADERBOARD_SQL
 STREAM_AREA_RATES_SQL = AREA_RATES_SQL
 STREAM_CONTINENT_ALIGNED_SQL = INGEST_CONTINENT_SERIES_SQL
 STREAM_HEADLINE_SQL = HEADLINE_SUMMARY_SQL
+STREAM_LOCATION_FRAMES_SQL = LOCATION_FRAMES_ALL_VIEWS_SQL

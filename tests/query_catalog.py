@@ -73,6 +73,7 @@ STREAMING = {
     "stream_region_leaderboard": (reports.stream_region_leaderboard_job,
                                   streaming_sql.STREAM_REGION_LEADERBOARD_SQL),
     "stream_area_rates": (reports.stream_area_rates_job, streaming_sql.STREAM_AREA_RATES_SQL),
+    "stream_location_frames": (reports.stream_location_frames_job, streaming_sql.STREAM_LOCATION_FRAMES_SQL),
     "stream_continent_aligned": (series.stream_continent_aligned_job, streaming_sql.STREAM_CONTINENT_ALIGNED_SQL),
     "stream_headline": (series.stream_headline_job, streaming_sql.STREAM_HEADLINE_SQL),
 }

@@ -10,7 +10,12 @@ from compare import compare
 from geotrends.plans.common_sql import CURRENT_AREAS_CTE, CURRENT_PLACES_CTE, with_ctes
 from geotrends.plans.ingest_sql import QUARANTINE_PLACE_ROWS_SQL
 from geotrends.plans.summary_sql import HEADLINE_SUMMARY_SQL, INGEST_CONTINENT_SERIES_SQL
-from geotrends.plans.time_view_sql import REGION_DAILY_TOTALS_SQL, REGION_LEADERBOARD_SQL
+from geotrends.plans.inputs import world_series
+from geotrends.plans.time_view_sql import (
+    LOCATION_FRAMES_ALL_VIEWS_SQL,
+    REGION_DAILY_TOTALS_SQL,
+    REGION_LEADERBOARD_SQL,
+)
 from geotrends.streaming import reports, series
 from geotrends.streaming.common import file_stream
 from geotrends.sources.tables import RAW_SCHEMAS, read_raw
@@ -46,13 +51,15 @@ def test_place_stream_matches_batch_in_any_order(spark, small, scratch):
         deliver(part, src, k)
     out = scratch + "/out"
     reports.stream_place_current(spark, feed_folder(src), out, max_files_per_trigger=1, with_totals=True,
-                                 with_leaderboard=True)
+                                 with_leaderboard=True, world=world_series(spark, small))
     cur = spark.read.parquet(out + "/current").select(*reports.PLACE_COLUMNS)
     assert compare(cur, small, PLACES_SQL) == []
     totals = spark.read.parquet(out + "/totals").select(*reports.TOTALS_COLUMNS)
     assert compare(totals, small, REGION_DAILY_TOTALS_SQL) == []
     board = spark.read.parquet(out + "/leaderboard").select(*reports.LEADERBOARD_COLUMNS)
     assert compare(board, small, REGION_LEADERBOARD_SQL) == []
+    frames = spark.read.parquet(out + "/frames").select(*reports.FRAME_COLUMNS)
+    assert compare(frames, small, LOCATION_FRAMES_ALL_VIEWS_SQL) == []
     quarantined = reports.read_quarantine(spark, out, reports.QUARANTINE_PLACE_COLUMNS)
     assert compare(quarantined, small, QUARANTINE_PLACE_ROWS_SQL) == []
 
