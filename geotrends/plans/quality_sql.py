@@ -62,7 +62,7 @@ GROUP BY area_name HAVING COUNT(*) > 1
 """
 
 REGION_SPELLING_VARIANTS_SQL = r"""
-SELECT form, COUNT(*) AS n_spellings, list_sort(list(region)) AS spellings, SUM(n) AS n_rows
+SELECT form, COUNT(*) AS n_spellings, list_sort(list(region)) AS spellings, CAST(SUM(n) AS BIGINT) AS n_rows
 FROM (SELECT region, COUNT(*) AS n, lower(regexp_replace(region, '^\s+|\s+$', '', 'g')) AS form
       FROM geo_time_evolution GROUP BY region) t
 GROUP BY form HAVING COUNT(*) > 1

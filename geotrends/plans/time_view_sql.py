@@ -157,7 +157,7 @@ WHERE json_extract_string(geometry, '$.type') IN ('Polygon', 'MultiPolygon')
 TIME_EVOLUTION_TAB_REFRESH_SQL = with_ctes(CURRENT_PLACES_CTE, _REGION_TOTALS) + """
 SELECT 'location_frames' AS output, 4 * COUNT(*) AS n_rows FROM current_places
 UNION ALL
-SELECT 'region_leaderboard', 4 * SUM(LEAST(n, 11)) FROM (
+SELECT 'region_leaderboard', CAST(4 * SUM(LEAST(n, 11)) AS BIGINT) FROM (
   SELECT date, COUNT(*) AS n FROM region_totals GROUP BY date) t
 UNION ALL
 SELECT 'land_features', COUNT(*) FROM land_polygons
