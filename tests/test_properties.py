@@ -1,15 +1,17 @@
 """Property tests: the Spark operators against small brute-force answers."""
 
 import datetime as dt
+import math
 import os
 import re
 import uuid
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from geotrends.functions.dates import parse_day
-from geotrends.functions.numbers import parse_grouped_number
+from geotrends.functions.numbers import linear_class, parse_grouped_number, truncated_rate
 from geotrends.operators.current import PLACE_FEED, current_rows
 from geotrends.operators.merge import merge_current
 from geotrends.operators.ranking import rank_regions
@@ -129,3 +131,28 @@ def test_grouped_numbers_parse_back(spark, items):
     texts = [(f"{n:,}" if grouped else str(n)) + ("  " if padded else "") for n, grouped, padded in items]
     df = spark.createDataFrame([(" " + t if padded else t,) for t, (_, _, padded) in zip(texts, items)], "t string")
     assert [r[0] for r in df.select(parse_grouped_number("t")).collect()] == [n for n, _, _ in items]
+
+
+def _python_rate(count, population):
+    """Whole weekly rate per 100,000: multiply first, as floats; truncate toward zero; 0 when missing."""
+    if count is None or population is None or population == 0:
+        return 0
+    return int(100000.0 * float(count) / float(population))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-10**6, 10**7)),
+                          st.one_of(st.none(), st.integers(0, 10**7))), min_size=1, max_size=30))
+def test_truncated_rate_matches_plain_python(spark, pairs):
+    df = spark.createDataFrame(pairs, "c bigint, p bigint")
+    assert [r[0] for r in df.select(truncated_rate("c", "p")).collect()] == [_python_rate(c, p) for c, p in pairs]
+
+
+@SETTINGS
+@given(st.lists(st.integers(-500, 5000), min_size=1, max_size=30))
+def test_rate_classes_match_plain_python(spark, values):
+    lo, hi = min(values), max(values)
+    want = [6 if hi == lo else min(6, math.floor(7.0 * (v - lo) / (hi - lo))) for v in values]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    got = [r[0] for r in df.select(linear_class("v", F.lit(lo), F.lit(hi), 7)).collect()]
+    assert got == want
