@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geotrends.functions.dates import parse_day
+from geotrends.sources.sinks import path_exists
 
 S, L, D, I = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType()
 TS = T.TimestampNTZType()
@@ -53,14 +54,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def csv_path(base: str, name: str) -> str:
+    """Location of feed ``name`` delivered as CSV under ``base`` (a file or folder)."""
+    return f"{base.rstrip('/')}/{name}.csv"
+
+
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read a raw feed with its declared schema; columns bind by name.
 
-    Extra columns in the files are ignored and missing ones read as null,
-    so upstream column order never matters.
+    The feed is ``<name>.parquet`` under ``base``; when there is none and
+    ``<name>.csv`` exists, the CSV is read with :func:`scan_csv`.  Extra
+    columns are ignored and missing ones read as null, so upstream column
+    order never matters.
     """
     schema = RAW_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(base, name))
+    parquet = table_path(base, name)
+    if not path_exists(spark, parquet) and path_exists(spark, csv_path(base, name)):
+        return scan_csv(spark, csv_path(base, name), schema)
+    return spark.read.schema(schema).parquet(parquet)
 
 
 _MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "n/a"]
@@ -75,20 +86,25 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     cast through a decimal so that ``12.0`` reads as 12; dates use
     year-month-day text with optional zero padding.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
         if field.name not in present:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        text = F.col(f"`{field.name}`")
-        text = F.when(~F.trim(text).isin(_MISSING_TOKENS), F.trim(text))
-        if isinstance(field.dataType, T.DateType):
-            value = parse_day(text)
+        stored = F.col(f"`{field.name}`")
+        trimmed = F.trim(stored)
+        given = ~trimmed.isin(_MISSING_TOKENS)
+        if isinstance(field.dataType, T.StringType):
+            # Text keeps its spaces: names are compared as stored.
+            value = F.when(given, stored)
+        elif isinstance(field.dataType, T.DateType):
+            value = F.when(given, parse_day(trimmed))
         elif isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):
-            value = text.cast("decimal(38,6)").cast(field.dataType)
+            value = F.when(given, trimmed.cast("decimal(38,6)").cast(field.dataType))
         else:
-            value = text.cast(field.dataType)
+            value = F.when(given, trimmed.cast(field.dataType))
         cols.append(value.alias(field.name))
     return raw.select(*cols)

@@ -5,6 +5,11 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from compare import compare
+from geotrends.plans.quality import region_spelling_variants_job
+from geotrends.plans.quality_sql import REGION_SPELLING_VARIANTS_SQL
+from geotrends.plans.time_view import region_leaderboard_job
+from geotrends.plans.time_view_sql import REGION_LEADERBOARD_SQL
 from geotrends.sources import scan_boundaries, scan_csv, write_features, write_table
 from geotrends.sources.sinks import rewrite_partitions
 
@@ -96,3 +101,12 @@ def test_each_feature_line_gives_back_its_map_row(spark, small, scratch):
     back = {r.id: r for r in scan_boundaries(spark, out, ["lad19nm", "area_name"]).collect()}
     assert {code: json.loads(r.geometry) for code, r in back.items()} == {
         r.lad19cd: json.loads(r.geometry) for r in rows}
+
+
+def test_jobs_read_feeds_delivered_as_csv(spark, small, scratch):
+    base = os.path.join(scratch, "feeds")
+    raw = spark.read.parquet(os.path.join(small, "geo_time_evolution.parquet"))
+    (raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(os.path.join(base, "geo_time_evolution.csv")))
+    assert compare(region_leaderboard_job(spark, base), small, REGION_LEADERBOARD_SQL) == []
+    assert compare(region_spelling_variants_job(spark, base), small, REGION_SPELLING_VARIANTS_SQL) == []
