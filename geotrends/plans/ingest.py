@@ -55,10 +55,12 @@ def quarantine_area_rows(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_place_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw place rows whose date is missing or unreadable, with the reason."""
     return quarantine_place_rows(read_raw(spark, base, "geo_time_evolution"))
 
 
 def quarantine_area_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw local area rows whose date is missing or unreadable, with the reason."""
     return quarantine_area_rows(read_raw(spark, base, "local_uk"))
 
 
@@ -81,11 +83,13 @@ def ingest_area_reports(raw: DataFrame, out: str) -> DataFrame:
 
 
 def ingest_place_reports_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the clean place table (partitioned by date) and its quarantine; return the table."""
     raw = read_raw(spark, base, "geo_time_evolution")
     return ingest_place_reports(raw, work_path(spark, "geotrends", "place_reports"))
 
 
 def ingest_area_reports_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the clean local area table (partitioned by date) and its quarantine; return the table."""
     raw = read_raw(spark, base, "local_uk")
     return ingest_area_reports(raw, work_path(spark, "geotrends", "area_reports"))
 
@@ -107,6 +111,7 @@ def population_conflicts(raw_populations: DataFrame) -> DataFrame:
 
 
 def population_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Area codes whose rows give two or more different usable populations."""
     return population_conflicts(read_raw(spark, base, "local_authority_populations"))
 
 
@@ -124,6 +129,7 @@ def ingest_area_populations(raw_populations: DataFrame, out: str) -> DataFrame:
 
 
 def ingest_area_populations_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write one usable population per area code and quarantine the rest; return the table."""
     raw = read_raw(spark, base, "local_authority_populations")
     return ingest_area_populations(raw, work_path(spark, "geotrends", "area_populations"))
 
@@ -155,11 +161,13 @@ def ingest_shapes(raw: DataFrame, keep: list[str], out: str) -> DataFrame:
 
 
 def ingest_area_boundaries_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write validated area boundaries with kind and size; quarantine invalid ones."""
     raw = read_raw(spark, base, "la_districts_dec19")
     return ingest_shapes(raw, ["objectid", "lad19cd", "lad19nm"], work_path(spark, "geotrends", "area_boundaries"))
 
 
 def ingest_land_polygons_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write validated land shapes with kind and size; quarantine invalid ones."""
     raw = read_raw(spark, base, "land_polygons")
     return ingest_shapes(raw, ["land_id", "featurecla", "scalerank"], work_path(spark, "geotrends", "land_polygons"))
 
@@ -200,6 +208,7 @@ def continent_key_violations(cases_raw: DataFrame, vaccinations_raw: DataFrame)
 
 
 def continent_key_violations_job(spark: SparkSession, base: str) -> DataFrame:
+    """Continent series keys repeated on either side, with their row counts."""
     return continent_key_violations(
         read_raw(spark, base, "continents_by_day"),
         read_raw(spark, base, "vaccinations_by_continent_by_day"),
@@ -226,5 +235,6 @@ def ingest_global_series(raw: DataFrame, out: str) -> DataFrame:
 
 
 def ingest_global_series_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the world series with parsed dates; fail on a repeated date."""
     raw = read_raw(spark, base, "global_by_day")
     return ingest_global_series(raw, work_path(spark, "geotrends", "global_series"))

@@ -90,6 +90,7 @@ def region_daily_totals(places: DataFrame) -> DataFrame:
 
 
 def region_daily_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Country totals per date of the four case metrics, summed over provinces."""
     return region_daily_totals(current_places(spark, base, columns=FOUR_VIEWS))
 
 
@@ -119,6 +120,7 @@ def region_rank_all(places: DataFrame, measure: str = "cases", mode: str = "tota
 
 
 def region_rank_all_job(spark: SparkSession, base: str, measure: str = "cases", mode: str = "total") -> DataFrame:
+    """Every country ranked on every date by the chosen metric."""
     return region_rank_all(current_places(spark, base, columns=FOUR_VIEWS), measure, mode)
 
 
@@ -135,6 +137,7 @@ def region_leaderboard_all_views(places: DataFrame, k: int = 11) -> DataFrame:
 
 
 def region_leaderboard_all_views_job(spark: SparkSession, base: str) -> DataFrame:
+    """Top 11 countries per date for the four metric views at once."""
     return region_leaderboard_all_views(current_places(spark, base, columns=FOUR_VIEWS))
 
 
@@ -147,6 +150,7 @@ def viewport_membership(places: DataFrame) -> DataFrame:
 
 
 def viewport_membership_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each place's point with every map viewport containing it."""
     return viewport_membership(current_places(spark, base))
 
 
@@ -160,6 +164,7 @@ def viewport_totals(places: DataFrame) -> DataFrame:
 
 
 def viewport_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Daily totals of the four metrics inside each map viewport."""
     return viewport_totals(current_places(spark, base))
 
 
@@ -171,6 +176,7 @@ def viewport_region_leaderboard(places: DataFrame, k: int = 11) -> DataFrame:
 
 
 def viewport_region_leaderboard_job(spark: SparkSession, base: str) -> DataFrame:
+    """Top 11 countries per viewport and date by total cases inside the box."""
     return viewport_region_leaderboard(current_places(spark, base))
 
 
@@ -216,6 +222,7 @@ def playback_frames(places: DataFrame, world: DataFrame, days: DataFrame) -> Dat
 
 
 def playback_frames_job(spark: SparkSession, base: str) -> DataFrame:
+    """The animation's frames from the first date until it wraps, with leader and totals."""
     places = current_places(spark, base, columns=FOUR_VIEWS)
     return playback_frames(places, world_series(spark, base), place_days(spark, base))
 
@@ -228,6 +235,7 @@ def approx_reporting_places(places: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_reporting_places_job(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate number of distinct places reporting on each date."""
     return approx_reporting_places(current_places(spark, base, columns=[]))
 
 
@@ -284,6 +292,7 @@ def export_land_features(raw_land: DataFrame, path: str) -> DataFrame:
 
 
 def export_land_features_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the valid land shapes as GeoJSON features, one per line, and summarize them."""
     return export_land_features(read_raw(spark, base, "land_polygons"), work_path(spark, "geotrends", "land_features"))
 
 
@@ -317,4 +326,5 @@ def time_evolution_tab_refresh(spark: SparkSession, base: str, out: str) -> Data
 
 
 def time_evolution_tab_refresh_job(spark: SparkSession, base: str) -> DataFrame:
+    """Publish map frames and leaderboards for every date and view, and the land layer."""
     return time_evolution_tab_refresh(spark, base, work_path(spark, "geotrends", "time_evolution"))

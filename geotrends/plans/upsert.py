@@ -60,6 +60,7 @@ def upsert_place_revisions(raw: DataFrame, table: str, work: str,
 
 
 def upsert_place_revisions_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write early deliveries as the clean table, merge the later ones, report each key's action."""
     root = work_path(spark, "geotrends", "upsert_places")
     raw = read_raw(spark, base, "geo_time_evolution")
     return upsert_place_revisions(raw, f"{root}/table", f"{root}/work")
