@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write their tables and checkpoints under.
 
-    The session's checkpoint folder (``spark.checkpoint.dir``, or the one
-    set on the context) when there is one, else the session's warehouse
-    location.  Either must name storage every executor can reach.
+    This is the session's checkpoint folder, which ``spark.checkpoint.dir``
+    names.  A session that runs inside one process gets a new temporary
+    folder where none is set; on a cluster that would scatter a table over
+    the machines' own disks, so there a missing setting is an error.
     """
-    root = (
-        spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="run-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
