@@ -9,11 +9,11 @@ from geotrends.sources import work_root
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
-    """``(node, component)`` for every node of ``edges``; component is its smallest node.
+    """``(node, component)`` for every node with a link; component is its smallest node.
 
     ``edges`` has two columns of one orderable type, in any direction and with
-    any repeats; a row with a null end is no edge, and an edge from a node to
-    itself only makes the node known.  An empty edge list gives an empty result.
+    any repeats; a row with a null end, or with the same node twice, is no link.
+    An empty edge list gives an empty result.
 
     Alternating large-star and small-star steps turn every component into a
     star around its smallest node within a number of steps that grows with
@@ -25,7 +25,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     work_root(edges.sparkSession)
     left, right = edges.columns
     pairs = edges.select(F.col(f"`{left}`").alias("a"), F.col(f"`{right}`").alias("b")).na.drop()
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     stars = (pairs.where("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
     seen = None
@@ -37,8 +36,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
         stars = _small_star(_large_star(stars)).checkpoint()
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return (nodes.distinct().join(stars.withColumnRenamed("a", "node"), "node", "left")
-            .select("node", F.coalesce("b", "node").alias("component")))
+    return stars.union(stars.select("b", "b").distinct()).toDF("node", "component")
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
