@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geotrends.sources import work_root
 
-ROLES = ["system", "user", "assistant"]
+ROLES = ["user", "assistant", "system"]
 # What may follow what; "start" is the state before the first turn.
 STATES = ["start", *ROLES]
 LEGAL = {("start", "system"), ("start", "user"), ("system", "user"), ("user", "assistant"), ("assistant", "user")}

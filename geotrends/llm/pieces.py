@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Longer texts are cut into chunks of this many characters.
 CHUNK_CHARS = 1 << 15
-CACHED_WORDS = 500_000
+CACHED_WORDS = 120_000
 
 State = tuple[int, str]
 
@@ -112,12 +113,12 @@ class PieceModel:
             ids = self.known[text] = self.path(text)
         return ids
 
-    def encode(self, marked: str, before: str = "") -> list[int]:
+    def encode(self, marked: str, before: str = "") -> np.ndarray:
         """Ids of a text whose spaces are marked, given the piece in front of it."""
         words = self.words.findall(marked)
         head = self.path(words.pop(0), before) if before and words else ()
         get = self.known.get
-        return [*head, *chain.from_iterable([get(w) or self.word(w) for w in words])]
+        return np.fromiter(chain(head, chain.from_iterable([get(w) or self.word(w) for w in words])), np.int32)
 
     def decode(self, ids: list[int], is_first: bool = True) -> str:
         """The text of some ids; the space that encoding puts in front of a text is taken off again."""
@@ -205,7 +206,7 @@ ARROW = {"array<int>": pa.list_(pa.int32()), "string": pa.string(),
 
 
 def _cut(pieces: PieceModel, text: str, chunk: int) -> list[dict]:
-    text, reach = marked(text), pieces.longest - 1
+    text, reach = marked(text), pieces.longest
     return [{"before": text[max(0, at - reach):at], "body": text[at:at + chunk], "after": text[at + chunk:at + chunk + reach]}
             for at in range(0, len(text), chunk)]
 
