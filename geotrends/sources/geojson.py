@@ -23,13 +23,13 @@ def feature_json(df: DataFrame, geometry: str = "geometry", id_col: str | None =
     """One GeoJSON Feature per row as JSON text.
 
     All columns other than ``geometry`` (and ``id_col``) become properties;
-    null values are written as JSON null; dates as ``yyyy-MM-dd``.
+    null values and geometries that are no JSON are written as JSON null; dates as ``yyyy-MM-dd``.
     """
     props = [c for c in df.columns if c not in (geometry, id_col)]
     fields = [F.lit("Feature").alias("type")]
     if id_col is not None:
         fields.append(F.col(id_col).alias("id"))
-    fields.append(F.parse_json(F.col(geometry)).alias("geometry"))
+    fields.append(F.try_parse_json(F.col(geometry)).alias("geometry"))
     fields.append(F.struct(*[F.col(f"`{p}`") for p in props]).alias("properties"))
     return F.to_json(
         F.struct(*fields),

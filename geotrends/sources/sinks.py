@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,11 +42,22 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Publish ``df`` as Parquet at ``path``, replacing the previous version whole."""
+    """Publish ``df`` as Parquet at ``path``, replacing the previous version whole.
+
+    Where a version exists, the new one is first computed and written in full
+    beside the work folder's other data, so that a job that fails leaves the
+    old rows as they were; replacing them is then a plain copy.
+    """
+    spark, staging = df.sparkSession, None
+    if path_exists(spark, path):
+        staging = work_path(spark, f"publish-{uuid.uuid4().hex}")
+        df = materialize(df, staging)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if staging:
+        remove_path(spark, staging)
 
 
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -86,11 +98,25 @@ def rewrite_partitions(df: DataFrame, path: str, partition_by: list[str], stagin
     are range-partitioned on the partition columns (then ``cluster_by``)
     before the copy, so each task writes a contiguous slice and the file
     count stays near the task count plus the partition count.
+
+    A job that stops during the copy can leave a partition removed but not yet
+    replaced.  Its rows are then still in ``staging``: call
+    :func:`finish_rewrite` with the same folders before reading ``path`` again.
     """
-    spark = df.sparkSession
     df.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
-    staged = staged.repartitionByRange(*partition_by, *(cluster_by or []))
+    _copy_partitions(df.sparkSession, staging, path, partition_by, cluster_by)
+    remove_path(df.sparkSession, staging)
+
+
+def _copy_partitions(spark: SparkSession, staging: str, path: str, partition_by: list[str],
+                     cluster_by: list[str] | None) -> None:
+    staged = spark.read.parquet(staging).repartitionByRange(*partition_by, *(cluster_by or []))
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-    remove_path(spark, staging)
+
+
+def finish_rewrite(spark: SparkSession, path: str, partition_by: list[str], staging: str,
+                   cluster_by: list[str] | None = None) -> None:
+    """Copy in what an interrupted :func:`rewrite_partitions` left complete in ``staging``, if anything."""
+    if path_exists(spark, f"{staging}/_SUCCESS"):
+        _copy_partitions(spark, staging, path, partition_by, cluster_by)

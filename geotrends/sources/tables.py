@@ -77,17 +77,20 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
 _MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "n/a"]
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header and give them ``schema``, binding by header name.
 
     Every cell is read as text first, so a column's position in the file
-    does not matter and extra columns are ignored.  Missing-value tokens
-    (empty, ``NA``, ``NaN``, ...) become null.  Whole-number columns are
+    does not matter and extra columns are ignored.  Quoted cells may hold
+    commas and doubled quotes; set ``multi_line`` if they hold line breaks, which
+    keeps Spark from splitting a file.  Text stays as written and only the empty
+    cell is null; in other columns ``NA``, ``NaN`` and the like are null too.  Whole-number columns are
     cast through a decimal so that ``12.0`` reads as 12; dates use
     year-month-day text with optional zero padding.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("quote", '"').option("escape", '"').option("multiLine", multi_line).csv(path))
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
@@ -98,8 +101,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         trimmed = F.trim(stored)
         given = ~trimmed.isin(_MISSING_TOKENS)
         if isinstance(field.dataType, T.StringType):
-            # Text keeps its spaces: names are compared as stored.
-            value = F.when(given, stored)
+            value = F.when(stored != "", stored)
         elif isinstance(field.dataType, T.DateType):
             value = F.when(given, parse_day(trimmed))
         elif isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):

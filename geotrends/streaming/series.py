@@ -9,7 +9,7 @@ from geotrends.functions.dates import parse_day
 from geotrends.operators.joins import KeyViolation, align_series
 from geotrends.plans.ingest import CONTINENT_COLUMNS, world_table
 from geotrends.plans.summary import headline_summary
-from geotrends.sources.sinks import path_exists, remove_path, rewrite_partitions, write_table
+from geotrends.sources.sinks import finish_rewrite, path_exists, rewrite_partitions, write_table
 from geotrends.sources.tables import RAW_SCHEMAS
 from geotrends.streaming.common import feed_source, file_stream, job_folder, run_to_end
 
@@ -45,6 +45,7 @@ def stream_continent_aligned(spark: SparkSession, cases_source: str, vaccination
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = _side_rows(batch)
         sides = f"{out}/sides"
+        finish_rewrite(spark, sides, ["date"], f"{out}/work/sides-{epoch_id}", cluster_by=["continent"])
         held = spark.read.schema(rows.schema).parquet(sides).select(*SIDE_COLUMNS) \
             if path_exists(spark, sides) else None
         combined = rows if held is None else held.join(rows.select("date").distinct(), "date", "left_semi") \
@@ -83,20 +84,19 @@ def anchor_rows(world: DataFrame) -> DataFrame:
 def stream_headline(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> None:
     """Keep ``out/headline`` equal to the headline over all world rows received.
 
-    Only the two anchor rows are kept between batches (``out/anchors``): the
-    headline of (anchors + new rows) equals the headline of everything, and
-    a late row older than an anchor changes nothing.
+    Only the two anchor rows are kept between batches: the headline of
+    (anchors + new rows) equals the headline of everything, and a late row
+    older than an anchor changes nothing.  Every batch id has its own folder in
+    ``out/anchors`` and reads the one before, which a stop leaves untouched.
     """
     def apply(batch: DataFrame, epoch_id: int) -> None:
         rows = world_table(batch)
         anchors = f"{out}/anchors"
-        if path_exists(spark, anchors):
-            rows = spark.read.schema(rows.schema).parquet(anchors).select(*rows.columns).unionByName(rows)
-        staged = f"{out}/work/anchors-{epoch_id}"
-        anchor_rows(rows).write.mode("overwrite").parquet(staged)
-        write_table(spark.read.parquet(staged), anchors)
-        remove_path(spark, staged)
-        write_table(headline_summary(spark.read.parquet(anchors)), f"{out}/headline")
+        if epoch_id:
+            earlier = spark.read.schema(rows.schema).parquet(f"{anchors}/batch={epoch_id - 1}")
+            rows = earlier.select(*rows.columns).unionByName(rows)
+        anchor_rows(rows).write.mode("overwrite").parquet(f"{anchors}/batch={epoch_id}")
+        write_table(headline_summary(spark.read.parquet(f"{anchors}/batch={epoch_id}")), f"{out}/headline")
 
     run_to_end(file_stream(spark, source, RAW_SCHEMAS["global_by_day"], max_files_per_trigger), apply,
                f"{out}/_checkpoint")

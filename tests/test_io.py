@@ -10,6 +10,7 @@ from geotrends.plans.quality import region_spelling_variants_job
 from geotrends.plans.quality_sql import REGION_SPELLING_VARIANTS_SQL
 from geotrends.plans.time_view import region_leaderboard_job
 from geotrends.plans.time_view_sql import REGION_LEADERBOARD_SQL
+from geotrends.functions.geojson import geometry_profile
 from geotrends.sources import scan_boundaries, scan_csv, write_features, write_table
 from geotrends.sources.sinks import rewrite_partitions
 
@@ -33,6 +34,31 @@ def test_scan_csv_binds_by_header_and_reads_missing_tokens(spark, scratch):
     assert all(r.deaths is None for r in rows)
 
 
+def test_scan_csv_reads_standard_quoting_and_keeps_text(spark, scratch):
+    path = os.path.join(scratch, "areas.csv")
+    # Made-up rows: doubled quotes, commas, GeoJSON in a cell, and words that look like missing values.
+    with open(path, "w") as f:
+        f.write('code,name,population\n')
+        f.write('E1,"The ""Old"" Town, North","1,234"\n')
+        f.write('NA,n/a,NA\n')
+        f.write('"{""type"":""Polygon"",""coordinates"":[[[0,1]]]}", x ,\n')
+    text = T.StructType([T.StructField(n, T.StringType()) for n in ("code", "name", "population")])
+    rows = {r.code: (r.name, r.population) for r in scan_csv(spark, path, text).collect()}
+    assert rows == {"E1": ('The "Old" Town, North', "1,234"), "NA": ("n/a", "NA"),
+                    '{"type":"Polygon","coordinates":[[[0,1]]]}': (" x ", None)}
+
+
+def test_bad_geometry_is_written_as_null_and_never_valid(spark, scratch):
+    good = '{"type":"Polygon","coordinates":[[[0.5,50.0],[1.0,50.0],[0.5,50.0]]]}'
+    bad = [good + " x", good.replace("0.5", '"NaN"'), "not json", None]
+    df = spark.createDataFrame(list(enumerate([good, *bad])), "id int, geometry string")
+    kinds = {r.id: r.kind for r in df.select("id", geometry_profile("geometry")["geometry_type"].alias("kind")).collect()}
+    assert kinds == {0: "Polygon", 1: None, 2: None, 3: None, 4: None}
+    write_features(df, os.path.join(scratch, "f"), id_col="id")
+    written = {f["id"]: f["geometry"] for f in (json.loads(r.value) for r in spark.read.text(os.path.join(scratch, "f")).collect())}
+    assert written[0] and written[3] is None and written[4] is None
+
+
 def test_features_round_trip(spark, scratch):
     polygon = '{"type":"Polygon","coordinates":[[[0.5,50.0],[1.0,50.0],[0.5,51.0],[0.5,50.0]]]}'
     multi = '{"type":"MultiPolygon","coordinates":[[[[2.0,50.0],[3.0,50.0],[2.0,51.0],[2.0,50.0]]]]}'
