@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrends.llm.batches import bound_batches
+
 WINDOW_WORDS = 13
 # Benchmark characters in one automaton (about 100 bytes of memory each at
 # most); a larger benchmark takes one pass over the documents per this many.
@@ -102,6 +104,7 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("text <> ''")
     parts = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // part_chars))
+    bound_batches(docs.sparkSession)
     found = F.lit(None).cast(RESULT)
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).distinct().collect()

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrends.llm.batches import bound_batches
 from geotrends.llm.sampling import bounded_sample, split_remainder
 
 UNDETERMINED = "und"
@@ -146,6 +147,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None, text: str = "text") -
     gets ``und`` and score 0, as does every text where ``network`` is None.
     Columns of ``docs`` with the result's names are replaced.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.arrow_udf("struct<lang:string,score:double>")

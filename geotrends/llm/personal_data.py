@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrends.llm.batches import bound_batches
+
 KINDS = ["email", "ip", "card", "phone"]
 # An address can only start inside a run of its own characters just after an earlier match;
 # elsewhere the look-behind keeps a long run from being tried at every character.
@@ -200,6 +202,7 @@ def spans_text(spans: Column) -> Column:
 
 def personal_data_job(spark: SparkSession, base: str) -> DataFrame:
     """Personal data of every document under ``base``: undisguised finds by kind and digest, and all spans."""
+    bound_batches(spark)
     docs = spark.read.parquet(f"{base}/documents.parquet")
     found = docs.select("doc_id", personal_spans(F.col("text")).alias("found"))
     plain = F.filter("found", lambda s: ~s["disguised"])

@@ -14,6 +14,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrends.llm.batches import bound_batches
 from geotrends.sources import work_root
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -239,6 +240,7 @@ def encode_texts(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("
     """
     spark = docs.sparkSession
     work_root(spark)
+    bound_batches(spark)
     model = spark.sparkContext.broadcast(read_model(folder))
     kept = [F.col(f"`{c}`") for c in keep]
     is_long = F.coalesce(F.length(text) > chunk_chars, F.lit(False))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrends.llm.batches import bound_batches
 from geotrends.llm.sampling import bounded_sample, split_remainder
 
 ROWS_PER_CLASS = 4000
@@ -104,6 +105,7 @@ def score(docs: DataFrame, model: Discriminant | None, text: str = "text") -> Da
     A null text scores like an empty one.  Without a model every score is 0.5.
     A column of ``docs`` named ``score`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from geotrends.llm.batches import bound_batches
 from geotrends.llm.components import connected_components
 from geotrends.sources import work_root
 
@@ -186,6 +187,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     if not 0 <= max_bits <= 3:
         raise ValueError("anchors cover differences of 0 to 3 bits")
     work_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     prints = fingerprints(docs, text, doc_id, shingle_words).checkpoint()
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("doc"))
     copies = firsts.where("doc is not null").mapInArrow(anchored, "anchor long, print long, doc long")
