@@ -206,6 +206,7 @@ def personal_data_job(spark: SparkSession, base: str) -> DataFrame:
     docs = spark.read.parquet(f"{base}/documents.parquet")
     found = docs.select("doc_id", personal_spans(F.col("text")).alias("found"))
     plain = F.filter("found", lambda s: ~s["disguised"])
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(spans_text(plain).cast("binary"), 256).alias("base_sha256"),
                         spans_text(F.col("found")).alias("spans"))
