@@ -5,8 +5,8 @@ inside Spark's generated code and never calls back into Python.
 """
 
 from geotrends.functions.dates import (
+    day_spellings,
     format_date,
-    parse_date,
     parse_day,
     shift_days,
     to_day,
@@ -38,7 +38,7 @@ __all__ = [
     "log_size",
     "metric_label",
     "nan_to_null",
-    "parse_date",
+    "day_spellings",
     "parse_day",
     "parse_grouped_number",
     "rate_per",

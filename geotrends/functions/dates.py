@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +26,11 @@ def parse_day(c: Column | str) -> Column:
     return F.when(c.rlike(DAY_TEXT_PATTERN), F.try_to_date(c, "yyyy-M-d"))
 
 
-def parse_date(c: Column | str) -> Column:
-    """Alias of :func:`parse_day`."""
-    return parse_day(c)
+def day_spellings(day: _dt.date | str) -> list[str]:
+    """The texts, at most four, that :func:`parse_day` reads as ``day``."""
+    year, month, number = str(day)[:10].split("-")
+    months, numbers = ([str(int(x)), f"{int(x):02}"] for x in (month, number))
+    return sorted({f"{int(year):04}-{m}-{n}" for m in months for n in numbers})
 
 
 def day_text_problem(c: Column | str) -> Column:

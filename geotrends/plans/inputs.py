@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrends.functions.dates import parse_day
+from geotrends.functions.dates import day_spellings, parse_day
 from geotrends.functions.numbers import nan_to_null, parse_grouped_number
 from geotrends.operators.current import AREA_FEED, PLACE_FEED, current_rows
 from geotrends.sources.tables import read_raw
 
 
 def current_places(spark: SparkSession, base: str, with_versions: bool = False,
-                   columns: list[str] | None = None) -> DataFrame:
+                   columns: list[str] | None = None, date: _dt.date | str | None = None) -> DataFrame:
     """Current place rows: one per (date, region, province), latest revision.
 
     ``columns`` limits the other columns read and returned (see
-    :func:`~geotrends.operators.current.current_rows`).
+    :func:`~geotrends.operators.current.current_rows`).  ``date`` limits the
+    rows to one date by its possible texts, a filter that reaches the scan.
     """
-    return current_rows(read_raw(spark, base, "geo_time_evolution"), PLACE_FEED, with_versions, columns)
+    raw = read_raw(spark, base, "geo_time_evolution")
+    if date is not None:
+        raw = raw.where(F.col("date").isin(day_spellings(date)))
+    return current_rows(raw, PLACE_FEED, with_versions, columns)
 
 
 def current_areas(spark: SparkSession, base: str, with_versions: bool = False) -> DataFrame:

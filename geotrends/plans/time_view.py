@@ -27,7 +27,7 @@ from geotrends.operators.ranking import (
 )
 from geotrends.operators.snapshots import frame_sequence, snapshot_at
 from geotrends.plans.ingest import profile_shapes
-from geotrends.plans.inputs import current_places, world_series
+from geotrends.plans.inputs import current_places, dated, world_series
 from geotrends.sources.geojson import write_features
 from geotrends.sources.sinks import materialize, remove_path, work_path, write_table
 from geotrends.sources.tables import read_raw
@@ -65,7 +65,7 @@ def location_frames(places: DataFrame, world: DataFrame, measure: str = "cases",
 def location_frames_job(spark: SparkSession, base: str, measure: str = "cases", mode: str = "total",
                         date: _dt.date | str | None = None, viewport: str | None = None) -> DataFrame:
     """:func:`location_frames` over the raw feeds under ``base``."""
-    return location_frames(current_places(spark, base), world_series(spark, base), measure, mode, date, viewport)
+    return location_frames(current_places(spark, base, date=date), world_series(spark, base), measure, mode, date, viewport)
 
 
 def opening_frame_job(spark: SparkSession, base: str) -> DataFrame:
@@ -110,7 +110,7 @@ def region_leaderboard(places: DataFrame, measure: str = "cases", mode: str = "t
 def region_leaderboard_job(spark: SparkSession, base: str, measure: str = "cases", mode: str = "total",
                            date: _dt.date | str | None = None, k: int = 11) -> DataFrame:
     """:func:`region_leaderboard` over the raw feed under ``base``."""
-    return region_leaderboard(current_places(spark, base, columns=FOUR_VIEWS), measure, mode, date, k)
+    return region_leaderboard(current_places(spark, base, columns=FOUR_VIEWS, date=date), measure, mode, date, k)
 
 
 def region_rank_all(places: DataFrame, measure: str = "cases", mode: str = "total") -> DataFrame:
@@ -235,8 +235,12 @@ def approx_reporting_places(places: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_reporting_places_job(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate number of distinct places reporting on each date."""
-    return approx_reporting_places(current_places(spark, base, columns=[]))
+    """Approximate number of distinct places reporting on each date.
+
+    Revisions and repeats don't change which places report, so the raw rows are
+    estimated as they are, in one pass.
+    """
+    return approx_reporting_places(dated(spark, base, "geo_time_evolution"))
 
 
 # --- publishing ------------------------------------------------------------------

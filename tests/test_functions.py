@@ -19,6 +19,11 @@ def test_parse_day_accepts_unpadded_and_rejects_bad(spark):
     assert got == [d, d, None, None, None, None, None, None, None, None]
 
 
+def test_day_spellings_are_all_texts_of_a_day():
+    assert G.day_spellings("2021-03-07") == ["2021-03-07", "2021-03-7", "2021-3-07", "2021-3-7"]
+    assert G.day_spellings("2021-11-30") == ["2021-11-30"]
+
+
 def test_day_text_problem_reasons(spark):
     got = col_values(spark, [None, "n/a", "2021-3-7"], "x string", day_text_problem)
     assert got == ["missing date", "bad date", None]

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from geotrends.plans import local_area, quality, summary, time_view
 
@@ -40,6 +41,19 @@ def test_windows_are_partitioned(spark, small, name):
             assert "], [], [" not in line, line
 
 
+@pytest.mark.parametrize("job", [time_view.region_leaderboard_job, time_view.location_frames_job])
+def test_one_date_is_filtered_in_the_scan_with_the_same_result(spark, small, job):
+    day = time_view.place_days(spark, small).first().date
+    found = job(spark, small, date=day)
+    assert re.search(r"PushedFilters: \[[^\]]*In\(date, ", plan_text(found))
+    assert sorted(map(str, found.collect())) == sorted(map(str, job(spark, small).where(F.col("date") == day).collect()))
+
+
+def test_jobs_on_sets_of_keys_pick_no_revisions(spark, small):
+    for job in (time_view.approx_reporting_places_job, quality.unmatched_areas_job):
+        assert "reported_at" not in plan_text(job(spark, small))
+
+
 def test_leaderboard_uses_group_limit(spark, small):
     assert "WindowGroupLimit" in plan_text(time_view.region_leaderboard_job(spark, small))
 
