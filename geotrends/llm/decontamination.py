@@ -53,6 +53,8 @@ class PassageIndex:
             self.automaton.add_word(window, (len(window), tuple(ids)))
         self.automaton.make_automaton()
         self.empty = not owners
+        # No window holds a word that the benchmark lacks, so only runs of known words can match.
+        self.known_runs = re.compile("[^\0]{%d,}" % min(map(len, owners), default=1))
 
     def search(self, text: bytes | None, earlier: dict | None = None) -> dict:
         """The text's word count, hit words, items met, and the hits as ranges of words and of characters.
@@ -60,17 +62,22 @@ class PassageIndex:
         ``earlier`` is the result of another index for the same text, to be added to.
         """
         words = words_of(text)
+        matches = []
+        if words and not self.empty:
+            get = self.letters.get
+            line = "".join([get(w, "\0") for w in words])
+            matches = [m for run in self.known_runs.finditer(line) for m in self.automaton.iter(line, *run.span())]
+        if not matches and not (earlier and earlier["words"]):
+            return {"n_words": len(words), "n_hit": 0, "items": [], "words": [], "spans": []}
         edges = np.zeros(len(words) + 1, np.int64)
         items: set[str] = set(earlier["items"]) if earlier else set()
         for run in earlier["words"] if earlier else []:
             edges[run["start"]] += 1
             edges[run["end"]] -= 1
-        if words and not self.empty:
-            get = self.letters.get
-            for last, (size, ids) in self.automaton.iter("".join([get(w, "\0") for w in words])):
-                edges[last + 1 - size] += 1
-                edges[last + 1] -= 1
-                items.update(ids)
+        for last, (size, ids) in matches:
+            edges[last + 1 - size] += 1
+            edges[last + 1] -= 1
+            items.update(ids)
         hit = np.cumsum(edges[:-1]) > 0
         runs = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]]))).reshape(-1, 2)
         return {"n_words": len(words), "n_hit": int(hit.sum()), "items": sorted(items), "words": ranges(runs),
