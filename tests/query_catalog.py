@@ -1,7 +1,7 @@
 """Each job with a DuckDB statement of its expected result, by query name."""
 
 from geotrends.plans import (
-    ingest, ingest_sql, local_area, local_area_sql, quality, quality_sql, summary, summary_sql,
+    history, history_sql, ingest, ingest_sql, local_area, local_area_sql, quality, quality_sql, summary, summary_sql,
     time_view, time_view_sql, upsert,
 )
 from geotrends.streaming import reports, series, streaming_sql
@@ -63,6 +63,9 @@ BATCH = {
     "series_date_bounds": (quality.series_date_bounds_job, quality_sql.SERIES_DATE_BOUNDS_SQL),
     "global_detail_reconciliation": (quality.global_detail_reconciliation_job,
                                      quality_sql.GLOBAL_DETAIL_RECONCILIATION_SQL),
+    "place_report_gaps": (history.place_report_gaps_job, history_sql.PLACE_REPORT_GAPS_SQL),
+    "region_totals_as_known": (history.region_totals_as_known_job, history_sql.REGION_TOTALS_AS_KNOWN_SQL),
+    "build_world_series": (history.build_world_series_job, history_sql.BUILD_WORLD_SERIES_SQL),
 }
 
 STREAMING = {

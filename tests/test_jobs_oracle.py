@@ -12,6 +12,7 @@ DIRT_SENSITIVE = [
     "region_leaderboard", "region_spelling_variants", "place_revision_log", "area_name_collisions",
     "unmatched_areas", "place_running_total_check", "area_weekly_check", "headline_summary",
     "viewport_totals", "global_detail_reconciliation",
+    "place_report_gaps", "region_totals_as_known", "build_world_series",
 ]
 
 
