@@ -186,6 +186,11 @@ def read_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def _value(item: pa.Scalar):
+    """An Arrow value in Python; ids go through numpy, which is much faster than one by one."""
+    return item.values.to_numpy().tolist() if item.type == ARROW["array<int>"] and item.is_valid else item.as_py()
+
+
 def _per_batch(model, kind: str, work):
     """An Arrow function of columns that runs ``work(model, *values)`` for each row."""
     @F.arrow_udf(kind)
@@ -193,7 +198,7 @@ def _per_batch(model, kind: str, work):
         pieces = PieceModel(model.value)
         for columns in batches:
             columns = columns if isinstance(columns, tuple) else (columns,)
-            yield pa.array([work(pieces, *(v.as_py() for v in row)) for row in zip(*columns)], ARROW[kind])
+            yield pa.array([work(pieces, *map(_value, row)) for row in zip(*columns)], ARROW[kind])
 
     return run
 
