@@ -125,8 +125,9 @@ def quality_job(spark: SparkSession, base: str) -> DataFrame:
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     held_out = split_remainder("doc_id", 4) == 2
     labels = (spark.read.parquet(f"{base}/labels.parquet").where(~held_out).groupBy("doc_id")
-              .agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most"))
+              .agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most and quality in (0, 1)"))
     picked = bounded_sample(labels, "quality", "doc_id", ROWS_PER_CLASS)
-    model = fit(docs.join(picked.select("doc_id", "quality"), "doc_id"))
+    # At most ROWS_PER_CLASS ids of each label, so the texts need not be shuffled to meet them.
+    model = fit(docs.join(F.broadcast(picked.select("doc_id", "quality")), "doc_id"))
     return (score(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted")))
