@@ -1,0 +1,25 @@
+import numpy as np
+from pyspark.sql import functions as F
+
+from geotrends.llm import language_model
+
+
+def test_the_network_learns_from_every_text_to_its_end(spark):
+    # Made-up texts for the test: only the ends of late ones have the pattern "red blue".
+    filler = " ".join(["green"] * 6000)
+    rows = [(i, f"{filler} " + "red blue " * 60, True) for i in range(8)] + [(100, "red blue " * 40, False), (101, "red red blue blue " * 20, False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(3)
+    got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("training")).collect()}
+    assert len(got) == len(rows)
+    assert abs(got[100].base_score - got[101].base_score) < 1e-6
+    assert got[100].score > got[101].score + 10
+
+
+def test_windows_predict_every_place_once():
+    sequences = [np.arange(n) for n in (1, 8, 9, 32, 33, 500)]
+    met = [[] for _ in sequences]
+    for owner, tokens, following in language_model.windows_of(sequences, 999):
+        for i, before, after in zip(owner, tokens, following):
+            met[i] += after[after >= 0].tolist()
+            assert all(b == (a - 1 if a else 999) for b, a in zip(before, after) if a >= 0)
+    assert met == [s.tolist() for s in sequences]
