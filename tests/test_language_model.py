@@ -1,7 +1,11 @@
+import re
+
 import numpy as np
+import sentencepiece
 from pyspark.sql import functions as F
 
 from geotrends.llm import language_model
+from geotrends.llm.pieces import read_model
 
 
 def test_the_network_learns_from_every_text_to_its_end(spark):
@@ -15,6 +19,21 @@ def test_the_network_learns_from_every_text_to_its_end(spark):
     assert got[100].score > got[101].score + 10
 
 
+def test_context_tells_equally_frequent_subwords_apart(spark):
+    # Made-up texts for the test: a hundred rare words, each always followed by one of its own, after sixty frequent ones.
+    source = sentencepiece.SentencePieceProcessor(model_proto=read_model(None))
+    words = [p[1:] for p in map(source.id_to_piece, range(source.get_piece_size())) if re.fullmatch("▁[a-z]{4,}", p)][:260]
+    rng = np.random.default_rng(1)
+    words = rng.permutation(words).tolist()
+    pairs, frequent = list(zip(words[:100], words[100:200])), " ".join(words[200:] * 3)
+    rows = [(i, frequent + " " + " ".join(w for k in rng.permutation(100) for w in pairs[k]), True) for i in range(60)]
+    rows += [(100, " ".join(f"{a} {b}" for a, b in pairs), False),
+             (101, " ".join(f"{a} {b}" for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1])), False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").coalesce(2)
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("training")).collect()}
+    assert got[100] > got[101] + 90, got
+
+
 def test_windows_predict_every_place_once():
     sequences = [np.arange(n) for n in (1, 8, 9, 32, 33, 500)]
     met = [[] for _ in sequences]
