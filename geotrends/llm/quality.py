@@ -63,17 +63,20 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
 
 
-def train(values: np.ndarray, good: np.ndarray, shrinkage: float = SHRINKAGE) -> Discriminant:
-    """Fit both classes; each covariance is drawn towards the diagonal of the pooled one."""
+def train(values: np.ndarray, good: np.ndarray, priors: tuple[float, float], shrinkage: float = SHRINKAGE) -> Discriminant:
+    """Fit both classes; each covariance is drawn towards the diagonal of the pooled one.
+
+    ``priors`` are the shares of class 0 and class 1 where the values come from.
+    """
     classes = [values[~good], values[good]]
     pooled = np.diag(sum(((x - x.mean(0)) ** 2).sum(0) for x in classes) / len(values) + 1e-6)
     means, whiten, constants = [], [], []
-    for rows in classes:
+    for rows, prior in zip(classes, priors):
         spread = (rows - rows.mean(0)).T @ (rows - rows.mean(0)) / len(rows)
         factor = np.linalg.cholesky((1 - shrinkage) * spread + shrinkage * pooled)
         means.append(rows.mean(0))
         whiten.append(np.linalg.inv(factor))
-        constants.append(np.log(len(rows) / len(values)) - np.log(np.diag(factor)).sum())
+        constants.append(np.log(prior) - np.log(np.diag(factor)).sum())
     return Discriminant(np.array(means), np.array(whiten), np.array(constants))
 
 
@@ -88,15 +91,27 @@ def text_statistics(text: Column) -> Column:
     return measure(text)
 
 
+def label_counts(labelled: DataFrame, label: str = "quality") -> dict[int, int]:
+    """How many rows have label 0 and label 1."""
+    kind = F.col(label).cast("int")
+    return {r.label: r["count"] for r in labelled.where(kind.isin(0, 1)).groupBy(kind.alias("label")).count().collect()}
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
-        per_class: int = ROWS_PER_CLASS) -> Discriminant | None:
-    """Fit on at most ``per_class`` rows of label 0 and of label 1; None unless both have rows."""
+        per_class: int = ROWS_PER_CLASS, counts: dict[int, int] | None = None) -> Discriminant | None:
+    """Fit on at most ``per_class`` rows of label 0 and of label 1; None unless both have rows.
+
+    How likely each label is beforehand follows from its count over all rows, or
+    from ``counts`` where ``labelled`` is itself a sample.
+    """
+    counts = label_counts(labelled, label) if counts is None else counts
     rows = labelled.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
     picked = (bounded_sample(rows.where("label in (0, 1)"), "label", "key", per_class)
               .select("label", text_statistics(F.col("text")).alias("values")).toPandas())
     if picked["label"].nunique() < 2:
         return None
-    return train(np.stack(picked["values"].to_list()), picked["label"].to_numpy() == 1)
+    return train(np.stack(picked["values"].to_list()), picked["label"].to_numpy() == 1,
+                 (counts[0] / (counts[0] + counts[1]), counts[1] / (counts[0] + counts[1])))
 
 
 def score(docs: DataFrame, model: Discriminant | None, text: str = "text") -> DataFrame:
@@ -127,7 +142,8 @@ def quality_job(spark: SparkSession, base: str) -> DataFrame:
     labels = (spark.read.parquet(f"{base}/labels.parquet").where(~held_out).groupBy("doc_id")
               .agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most and quality in (0, 1)"))
     picked = bounded_sample(labels, "quality", "doc_id", ROWS_PER_CLASS)
+    counts = label_counts(docs.select("doc_id").join(labels, "doc_id"))
     # At most ROWS_PER_CLASS ids of each label, so the texts need not be shuffled to meet them.
-    model = fit(docs.join(F.broadcast(picked.select("doc_id", "quality")), "doc_id"))
+    model = fit(docs.join(F.broadcast(picked.select("doc_id", "quality")), "doc_id"), counts=counts)
     return (score(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted")))
