@@ -12,13 +12,15 @@ from geotrends.sources import materialize, work_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep documents whose language can be told, and fill in ``lang`` where it is missing.
+    """Drop texts without any letter, and fill in ``lang`` where it is missing.
 
-    The network learns from the documents that carry a language.  Only texts
-    without any letter are dropped, or everything but them if there are none to
-    learn from.
+    The network learns from the documents that carry a language.  Without any,
+    ``lang`` stays null.
     """
-    found = language.identify(docs, language.fit(docs))
+    network = language.fit(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, network)
     kept = found.where(F.col("lang_pred") != language.UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
