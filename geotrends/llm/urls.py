@@ -17,8 +17,8 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 TRACKING = r"(?<=[?&])(utm_[a-z]+|gclid|fbclid)=[^&]*(&|$)"
-CANONICAL = r"""(?i)^(?=.*\brel\s*=\s*["']?canonical\b).*?\bhref\s*=\s*["']?([^"'>\s]+)"""
-REFRESH = r"""(?i)^(?=.*\bhttp-equiv\s*=\s*["']?refresh\b).*?\burl\s*=\s*["']?([^"'>\s]+)"""
+CANONICAL = r"""(?is)^(?=.*\brel\s*=\s*["']?canonical\b).*?\bhref\s*=\s*["']?([^"'>\s]+)"""
+REFRESH = r"""(?is)^(?=.*\bhttp-equiv\s*=\s*["']?refresh\b).*?\burl\s*=\s*["']?([^"'>\s]+)"""
 
 
 def url_host(url: Column) -> Column:
@@ -48,6 +48,22 @@ def plain_url(url: Column) -> Column:
     return F.concat(host, F.regexp_replace(url_path(url), "/+$", ""), query)
 
 
+def absolute_url(target: Column, page: Column) -> Column:
+    """A link's target as a full address, read from the page that it stands on."""
+    path = F.regexp_extract(target, "^[^?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(page), "^/(.*/)?", 1))
+    path = F.when(path == "", url_path(page)).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    # A path that ends in a dot segment names a folder.
+    parts = F.split(F.regexp_replace(path, r"(/[.][.]?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part)))))
+    plain = F.when(F.size(parts) > 1, F.concat(F.lit("/"), F.array_join(kept, "/"))).otherwise("")
+    resolved = F.concat(F.regexp_extract(page, "^[^/?#]*://[^/?#]*", 0), plain, F.regexp_extract(target, "^[^?#]*(.*)", 1))
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target).when(target.startswith("//"), F.concat(F.lit("https:"), target))
+            .when(target.startswith("#"), page).otherwise(resolved))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``(source, target)``: addresses that a page's canonical link or refresh redirect names."""
     tags = F.regexp_extract_all(F.col(html), F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
@@ -55,9 +71,7 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     found = (pages.where(F.col(html).rlike("(?i)canonical|http-equiv"))
              .select(F.col(url).alias("source"), F.explode(F.array_distinct(named)).alias("target"))
              .where("target <> ''").distinct())
-    site = F.regexp_extract("source", "^[^/?#]*://[^/?#]*", 0)
-    return found.select("source", F.when(F.col("target").startswith("//"), F.concat(F.lit("https:"), "target"))
-                        .when(F.col("target").startswith("/"), F.concat(site, "target")).otherwise(F.col("target")).alias("target"))
+    return found.select("source", absolute_url(F.col("target"), F.col("source")).alias("target"))
 
 
 def judge_urls(pages: DataFrame, redirects: DataFrame, rules: list[tuple[str, str, str]] | None = None,
