@@ -93,13 +93,12 @@ def disguises(text: str) -> list[tuple[int, int, str]]:
             if SPELLED_DOT.search(match[0]):
                 edits.append((match.start(), match.end(1) + 1, "@"))
                 edits += [(match.start() + m.start(), match.start() + m.end(), ".") for m in SPELLED_DOT.finditer(match[0])]
-    # Counting is many times faster than the search, and few texts have enough digits in words.
-    spelled = sum(lower.count(sign + word) for word in DIGIT_WORDS for sign in " -")
-    for match in SPELLED_DIGITS.finditer(text) if spelled >= LEAST_SPELLED - 3 else ():
+    for match in SPELLED_DIGITS.finditer(text) if any(word in lower for word in DIGIT_WORDS) else ():
         words = re.findall(r"[a-z]+|[0-9]+", match[0].lower())
-        if len(words) >= LEAST_SPELLED:
-            sign = "+" if words[0] == "plus" else ""
-            edits.append((*match.span(), sign + "".join(DIGIT_WORDS.get(w, w) for w in words[bool(sign):])))
+        sign = "+" if words[0] == "plus" else ""
+        digits = "".join(DIGIT_WORDS.get(w, w) for w in words[bool(sign):])
+        if len(digits) >= LEAST_SPELLED:
+            edits.append((*match.span(), sign + digits))
     kept, end = [], 0
     for edit in sorted(edits):
         if edit[0] >= end:
