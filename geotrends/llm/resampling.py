@@ -48,12 +48,24 @@ def _moved(table: np.ndarray, crc: np.ndarray) -> np.ndarray:
     return table[0][crc & 255] ^ table[1][crc >> 8 & 255] ^ table[2][crc >> 16 & 255] ^ table[3][crc >> 24]
 
 
+def _short_tables() -> np.ndarray:
+    """The same for every length up to that of the longest usual word, in one row for each of the four bytes."""
+    table = [np.arange(256, dtype=np.uint32) << np.array([[0], [8], [16], [24]], np.uint32)]
+    for _ in range(LONGEST_WORD):
+        table.append(_moved(ZERO_BYTES[0], table[-1]))
+    return np.stack(table, axis=1).reshape(4, -1)
+
+
 ZERO_BYTES = _zero_byte_tables()
+SHORT = _short_tables()
 
 
 def joined_crc(left: np.ndarray, right: np.ndarray, right_bytes: np.ndarray) -> np.ndarray:
     """CRC-32 of joined texts, from the CRC-32 of both parts and the length of the right one."""
-    for bit in range(int(right_bytes.max(initial=0)).bit_length()):
+    if right_bytes.max(initial=0) <= LONGEST_WORD:
+        row, parts = right_bytes.astype(np.intp) * 256, left.astype("<u4")[:, None].view(np.uint8).T
+        return right ^ SHORT[0][row + parts[0]] ^ SHORT[1][row + parts[1]] ^ SHORT[2][row + parts[2]] ^ SHORT[3][row + parts[3]]
+    for bit in range(int(right_bytes.max()).bit_length()):
         left = np.where(right_bytes >> bit & 1, _moved(ZERO_BYTES[bit], left), left)
     return left ^ right
 
@@ -71,12 +83,10 @@ class WordDictionary:
         words = set().union(*(line.split(" ") for line in self.lines)) - {""}
         names = {name: word for word, name in self.long_words.items()}
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        payload = np.zeros((2, len(words)), np.uint32)
         for number, word in enumerate(words):
             self.automaton.add_word(f" {word} ", number)
-            stored = names.get(word, word).encode("latin-1")
-            payload[:, number] = zlib.crc32(stored), len(stored)
-        self.crc, self.bytes = payload
+        stored = [names.get(word, word).encode("latin-1") for word in words]
+        self.crc, self.bytes = (np.fromiter(map(f, stored), np.uint32, len(words)) for f in (zlib.crc32, len))
         self.before_space = joined_crc(self.crc, np.uint32(zlib.crc32(b" ")), np.ones(len(words), np.uint32))
         if words:
             self.automaton.make_automaton()
@@ -109,8 +119,9 @@ def feature_counts(texts: DataFrame, text: str = "text", run_words: int = RUN_WO
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for _, found in WordDictionary(batch.column(0).cast(pa.binary()).to_pylist()).features(run_words, buckets):
-                total += np.bincount(found, minlength=buckets)
+            words = WordDictionary(batch.column(0).cast(pa.binary()).to_pylist())
+            for _, found in words.features(run_words, buckets):
+                np.add.at(total, found, 1)
         met = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], ["bucket", "features"])
 
