@@ -17,10 +17,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geotrends.plans import history, ingest, local_area, quality, summary, time_view, upsert
+from geotrends.plans import changes, dashboard, history, ingest, land, local_area, quality, summary, time_view, upsert
 from geotrends.streaming import reports, series
 
-JOB_MODULES = [history, ingest, local_area, quality, summary, time_view, upsert, reports, series]
+JOB_MODULES = [changes, dashboard, history, ingest, land, local_area, quality, summary, time_view, upsert, reports, series]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

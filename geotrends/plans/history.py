@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geotrends.operators.current import PLACE_FEED
 from geotrends.plans.inputs import current_places, dated, world_series
-from geotrends.sources.sinks import work_path, write_table
+from geotrends.sources.sinks import run_folder, write_table
 
 WORLD_COLUMNS = ["date", "cases", "deaths", "new_cases", "new_deaths"]
 
@@ -99,7 +99,7 @@ def build_world_series(places: DataFrame) -> DataFrame:
 
 def build_world_series_job(spark: SparkSession, base: str) -> DataFrame:
     """Publish the world series built from place reports as a feed that the views read; return it."""
-    out = work_path(spark, "geotrends", "built_world")
+    out = run_folder(spark, "built_world", base)
     series = build_world_series(current_places(spark, base, columns=["cases", "deaths"]))
     write_table(series.withColumn("date", F.col("date").cast("string")), f"{out}/global_by_day.parquet")
     return world_series(spark, out).select(*WORLD_COLUMNS)

@@ -18,7 +18,7 @@ from geotrends.functions.numbers import nan_to_null
 from geotrends.operators.current import AREA_FEED, PLACE_FEED, current_rows, quarantine_rows
 from geotrends.operators.joins import KeyViolation, align_series, key_violations
 from geotrends.plans.inputs import population_values, usable_populations
-from geotrends.sources.sinks import publish_table, work_path, write_table
+from geotrends.sources.sinks import publish_table, run_folder, write_table
 from geotrends.sources.tables import RAW_SCHEMAS, read_raw
 
 PLACE_COLUMNS = ["date", "region", "province", "lat", "long", "cases", "deaths",
@@ -85,13 +85,13 @@ def ingest_area_reports(raw: DataFrame, out: str) -> DataFrame:
 def ingest_place_reports_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the clean place table (partitioned by date) and its quarantine; return the table."""
     raw = read_raw(spark, base, "geo_time_evolution")
-    return ingest_place_reports(raw, work_path(spark, "geotrends", "place_reports"))
+    return ingest_place_reports(raw, run_folder(spark, "place_reports", base))
 
 
 def ingest_area_reports_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the clean local area table (partitioned by date) and its quarantine; return the table."""
     raw = read_raw(spark, base, "local_uk")
-    return ingest_area_reports(raw, work_path(spark, "geotrends", "area_reports"))
+    return ingest_area_reports(raw, run_folder(spark, "area_reports", base))
 
 
 # --- populations --------------------------------------------------------------
@@ -131,7 +131,7 @@ def ingest_area_populations(raw_populations: DataFrame, out: str) -> DataFrame:
 def ingest_area_populations_job(spark: SparkSession, base: str) -> DataFrame:
     """Write one usable population per area code and quarantine the rest; return the table."""
     raw = read_raw(spark, base, "local_authority_populations")
-    return ingest_area_populations(raw, work_path(spark, "geotrends", "area_populations"))
+    return ingest_area_populations(raw, run_folder(spark, "area_populations", base))
 
 
 # --- shapes -------------------------------------------------------------------
@@ -163,13 +163,13 @@ def ingest_shapes(raw: DataFrame, keep: list[str], out: str) -> DataFrame:
 def ingest_area_boundaries_job(spark: SparkSession, base: str) -> DataFrame:
     """Write validated area boundaries with kind and size; quarantine invalid ones."""
     raw = read_raw(spark, base, "la_districts_dec19")
-    return ingest_shapes(raw, ["objectid", "lad19cd", "lad19nm"], work_path(spark, "geotrends", "area_boundaries"))
+    return ingest_shapes(raw, ["objectid", "lad19cd", "lad19nm"], run_folder(spark, "area_boundaries", base))
 
 
 def ingest_land_polygons_job(spark: SparkSession, base: str) -> DataFrame:
     """Write validated land shapes with kind and size; quarantine invalid ones."""
     raw = read_raw(spark, base, "land_polygons")
-    return ingest_shapes(raw, ["land_id", "featurecla", "scalerank"], work_path(spark, "geotrends", "land_polygons"))
+    return ingest_shapes(raw, ["land_id", "featurecla", "scalerank"], run_folder(spark, "land_polygons", base))
 
 
 # --- world and continent series ----------------------------------------------
@@ -196,7 +196,7 @@ def ingest_continent_series_job(spark: SparkSession, base: str) -> DataFrame:
     """Validate and align the continent series, then write the aligned table."""
     cases, vaccinations = continent_sides(spark, base)
     aligned = aligned_continents(cases, vaccinations)
-    return publish_table(aligned, work_path(spark, "geotrends", "continent_series"))
+    return publish_table(aligned, run_folder(spark, "continent_series", base))
 
 
 def continent_key_violations(cases_raw: DataFrame, vaccinations_raw: DataFrame) -> DataFrame:
@@ -225,16 +225,21 @@ def world_table(raw: DataFrame) -> DataFrame:
     ).where(F.col("date").isNotNull())
 
 
-def ingest_global_series(raw: DataFrame, out: str) -> DataFrame:
-    """Write the world table; fail, writing nothing, if a date repeats."""
-    world = world_table(raw)
+def check_unique_dates(world: DataFrame) -> None:
+    """Fail if the world series repeats a date."""
     repeated = world.groupBy("date").count().where(F.col("count") > 1).limit(5).collect()
     if repeated:
         raise KeyViolation(f"repeated dates in the world series: {[r['date'] for r in repeated]}")
+
+
+def ingest_global_series(raw: DataFrame, out: str) -> DataFrame:
+    """Write the world table; fail, writing nothing, if a date repeats."""
+    world = world_table(raw)
+    check_unique_dates(world)
     return publish_table(world, out)
 
 
 def ingest_global_series_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the world series with parsed dates; fail on a repeated date."""
     raw = read_raw(spark, base, "global_by_day")
-    return ingest_global_series(raw, work_path(spark, "geotrends", "global_series"))
+    return ingest_global_series(raw, run_folder(spark, "global_series", base))

@@ -8,9 +8,8 @@ rather than one date per request.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrends.functions.dates import parse_day
@@ -29,7 +28,8 @@ from geotrends.operators.snapshots import frame_sequence, snapshot_at
 from geotrends.plans.ingest import profile_shapes
 from geotrends.plans.inputs import current_places, dated, world_series
 from geotrends.sources.geojson import write_features
-from geotrends.sources.sinks import materialize, remove_path, work_path, write_table
+from geotrends.sources.releases import Release
+from geotrends.sources.sinks import job_root, run_folder
 from geotrends.sources.tables import read_raw
 
 FOUR_VIEWS = ["cases", "deaths", "new_cases", "new_deaths"]
@@ -297,38 +297,70 @@ def export_land_features(raw_land: DataFrame, path: str) -> DataFrame:
 
 def export_land_features_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the valid land shapes as GeoJSON features, one per line, and summarize them."""
-    return export_land_features(read_raw(spark, base, "land_polygons"), work_path(spark, "geotrends", "land_features"))
+    return export_land_features(read_raw(spark, base, "land_polygons"), run_folder(spark, "land_features", base))
+
+
+def write_time_view(release: Release, spark: SparkSession, base: str) -> None:
+    """Write frames (by view and date) and leaderboards (by view) of every date, and the land layer."""
+    # The current rows feed both outputs: pick them once into a work table.
+    places = release.work_table(current_places(spark, base), "places")
+    frames = all_view_frames(places, world_series(spark, base))
+    release.add_table("location_frames", frames.repartitionByRange("view", "date", "region"), ("view", "date"))
+    release.add_table("region_leaderboard", region_leaderboard_all_views(places), ("view",))
+    release.add_features("land_features", land_features(read_raw(spark, base, "land_polygons")), id_col="land_id")
 
 
 def time_evolution_tab_refresh(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Publish frames and leaderboards for every date and view, and the land layer.
 
-    Frames are partitioned by view and date, leaderboards by view; each
-    output replaces its previous version.  Returns ``(output, n_rows)``.
+    The outputs replace their earlier versions together.  Returns ``(output, n_rows)``.
     """
-    # The current rows feed both outputs: pick them once into a work table.
-    scratch = f"{out}/_work-{uuid.uuid4().hex}"
-    places = materialize(current_places(spark, base), scratch)
-    world = world_series(spark, base)
-    frames = all_view_frames(places, world)
-    write_table(frames.repartitionByRange("view", "date", "region"), f"{out}/location_frames", ["view", "date"])
-    boards = region_leaderboard_all_views(places)
-    write_table(boards, f"{out}/region_leaderboard", ["view"])
-    write_features(land_features(read_raw(spark, base, "land_polygons")), f"{out}/land_features",
-                   geometry="geometry", id_col="land_id")
-    remove_path(spark, scratch)
-    parts = [
-        ("location_frames", spark.read.parquet(f"{out}/location_frames")),
-        ("region_leaderboard", spark.read.parquet(f"{out}/region_leaderboard")),
-        ("land_features", spark.read.text(f"{out}/land_features")),
-    ]
-    result = None
-    for label, table in parts:
-        row = table.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(label).alias("output"), "n_rows")
-        result = row if result is None else result.unionByName(row)
-    return result
+    with Release(spark, out) as release:
+        write_time_view(release, spark, base)
+        return release.publish()
 
 
 def time_evolution_tab_refresh_job(spark: SparkSession, base: str) -> DataFrame:
     """Publish map frames and leaderboards for every date and view, and the land layer."""
-    return time_evolution_tab_refresh(spark, base, work_path(spark, "geotrends", "time_evolution"))
+    return time_evolution_tab_refresh(spark, base, job_root(spark, "time_evolution", base))
+
+
+# --- one user's request -----------------------------------------------------------
+
+def time_view_request(places: DataFrame, world: DataFrame, date: _dt.date, measure: str = "cases", mode: str = "total",
+                      viewport: str | None = None, k: int = 11) -> DataFrame:
+    """Map places, leading countries and world totals of one date, as one table tagged by ``part``.
+
+    ``places`` holds current rows.  The viewport limits the places only; countries
+    are summed over all of them.  World totals are null where the series lacks the date.
+    """
+    places = snapshot_at(places, date)
+    named = ["date", "part", "region", "province", "lat", "long", "value", "size", "rank"]
+
+    def part(df: DataFrame, name: str | Column) -> DataFrame:
+        tagged = df.withColumn("part", F.lit(name) if isinstance(name, str) else name)
+        kinds = {"lat": "double", "long": "double", "size": "double", "rank": "long"}
+        return tagged.select(*[F.col(c) if c in tagged.columns else F.lit(None).cast(kinds.get(c, "string")).alias(c) for c in named])
+
+    chosen = select_metric(places, measure, mode, keep=["date", "region", "province", "lat", "long"])
+    shown = (chosen if viewport is None else filter_viewport(chosen, viewport)).withColumn("size", log_size("value"))
+    leaders = region_leaderboard(places, measure, mode, k=k).drop("axis_max")
+    day = places.sparkSession.createDataFrame([(date,)], "date date").join(world.select("date", "cases", "deaths"), "date", "left")
+    totals = day.unpivot(["date"], ["cases", "deaths"], "name", "value")
+    return part(shown, "place").union(part(leaders, "country")).union(part(totals, F.concat(F.lit("world "), "name")))
+
+
+def time_view_request_job(spark: SparkSession, base: str, measure: str = "cases", mode: str = "total",
+                          date: _dt.date | str | None = None, viewport: str | None = None) -> DataFrame:
+    """Answer one request to the time view; by default for the earliest date with place reports.
+
+    An unknown measure, mode or viewport, or text that is no date, is an error.
+    """
+    if date is None:
+        date = place_days(spark, base).agg(F.min("date")).first()[0]
+        if date is None:
+            raise ValueError("no place report has a readable date")
+    else:
+        date = _dt.datetime.strptime(str(date), "%Y-%m-%d").date()
+    places = current_places(spark, base, columns=[*FOUR_VIEWS, "lat", "long"], date=date)
+    return time_view_request(places, world_series(spark, base), date, measure, mode, viewport)

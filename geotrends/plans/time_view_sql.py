@@ -163,3 +163,17 @@ UNION ALL
 SELECT 'land_features', COUNT(*) FROM land_polygons
 WHERE json_extract_string(geometry, '$.type') IN ('Polygon', 'MultiPolygon')
 """
+
+TIME_VIEW_REQUEST_SQL = with_ctes(CURRENT_PLACES_CTE, WORLD_CTE, """
+day AS (SELECT min(date) AS date FROM current_places),
+shown AS (SELECT p.* FROM current_places p JOIN day USING (date)),
+leaders AS (
+  SELECT date, region, value, row_number() OVER (ORDER BY value DESC, region) - 1 AS rank
+  FROM (SELECT date, region, CAST(coalesce(sum(cases), 0) AS BIGINT) AS value FROM shown GROUP BY ALL) t)
+""") + """
+SELECT date, 'place' AS part, region, province, lat, long, cases AS value,
+  CASE WHEN cases > 0 THEN 0.5 * (ln(cases) / ln(1.1)) ELSE 0.0 END AS size, CAST(NULL AS BIGINT) AS rank FROM shown
+UNION ALL SELECT date, 'country', region, NULL, NULL, NULL, value, NULL, rank FROM leaders WHERE rank < 11
+UNION ALL SELECT date, 'world cases', NULL, NULL, NULL, NULL, cases, NULL, NULL FROM day LEFT JOIN world USING (date)
+UNION ALL SELECT date, 'world deaths', NULL, NULL, NULL, NULL, deaths, NULL, NULL FROM day LEFT JOIN world USING (date)
+"""

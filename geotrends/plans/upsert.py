@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geotrends.operators.current import PLACE_FEED, current_rows, pick_order
 from geotrends.operators.merge import merge_current
-from geotrends.sources.sinks import work_path
+from geotrends.sources.sinks import run_folder
 from geotrends.sources.tables import read_raw
 
 PLACE_KEY = ["date", "region", "province"]
@@ -61,6 +61,6 @@ def upsert_place_revisions(raw: DataFrame, table: str, work: str,
 
 def upsert_place_revisions_job(spark: SparkSession, base: str) -> DataFrame:
     """Write early deliveries as the clean table, merge the later ones, report each key's action."""
-    root = work_path(spark, "geotrends", "upsert_places")
+    root = run_folder(spark, "upsert_places", base)
     raw = read_raw(spark, base, "geo_time_evolution")
     return upsert_place_revisions(raw, f"{root}/table", f"{root}/work")

@@ -2,13 +2,18 @@
 
 from geotrends.sources.tables import RAW_SCHEMAS, read_raw, scan_csv, table_path
 from geotrends.sources.geojson import scan_boundaries, write_features
-from geotrends.sources.sinks import materialize, publish_table, work_path, work_root, write_table
+from geotrends.sources.releases import Release, read_output
+from geotrends.sources.sinks import job_root, materialize, publish_table, run_folder, work_path, work_root, write_table
 
 __all__ = [
     "RAW_SCHEMAS",
+    "Release",
+    "job_root",
     "materialize",
     "publish_table",
+    "read_output",
     "read_raw",
+    "run_folder",
     "scan_boundaries",
     "scan_csv",
     "table_path",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -31,6 +32,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *[p.strip("/") for p in parts]])
 
 
+def job_root(spark: SparkSession, job: str, *sources: str) -> str:
+    """The folder of a job over given sources, the same on every run."""
+    digest = hashlib.sha1("|".join(sources).encode()).hexdigest()[:12]
+    return work_path(spark, "geotrends", f"{job}-{digest}")
+
+
+def run_folder(spark: SparkSession, job: str, *sources: str) -> str:
+    """A new folder for one run of a job, so that runs never write over what another one returned."""
+    return f"{job_root(spark, job, *sources)}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to ``folder`` and return it read back, cutting its lineage.
 

@@ -66,8 +66,8 @@ def stream_continent_aligned(spark: SparkSession, cases_source: str, vaccination
 
 def stream_continent_aligned_job(spark: SparkSession, base: str) -> DataFrame:
     """Keep the aligned continent series current from both feeds; return it."""
-    left = feed_source(base, "continents_by_day")
-    right = feed_source(base, "vaccinations_by_continent_by_day")
+    left = feed_source(spark, base, "continents_by_day")
+    right = feed_source(spark, base, "vaccinations_by_continent_by_day")
     out = job_folder(spark, "continent_aligned", left, right)
     stream_continent_aligned(spark, left, right, out)
     return spark.read.parquet(f"{out}/aligned").select(*CONTINENT_COLUMNS)
@@ -104,7 +104,7 @@ def stream_headline(spark: SparkSession, source: str, out: str, max_files_per_tr
 
 def stream_headline_job(spark: SparkSession, base: str) -> DataFrame:
     """Keep the world headline current from the world feed; return it."""
-    source = feed_source(base, "global_by_day")
+    source = feed_source(spark, base, "global_by_day")
     out = job_folder(spark, "headline", source)
     stream_headline(spark, source, out)
     return spark.read.parquet(f"{out}/headline")

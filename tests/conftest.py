@@ -16,6 +16,7 @@ def spark():
         .appName("geotrends-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         # Local runs list partitioned tables on the driver instead of in a job.
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")

@@ -1,7 +1,7 @@
 """Each job with a DuckDB statement of its expected result, by query name."""
 
 from geotrends.plans import (
-    history, history_sql, ingest, ingest_sql, local_area, local_area_sql, quality, quality_sql, summary, summary_sql,
+    changes, changes_sql, history, history_sql, ingest, ingest_sql, land, land_sql, local_area, local_area_sql, quality, quality_sql, summary, summary_sql,
     time_view, time_view_sql, upsert,
 )
 from geotrends.streaming import reports, series, streaming_sql
@@ -66,6 +66,10 @@ BATCH = {
     "place_report_gaps": (history.place_report_gaps_job, history_sql.PLACE_REPORT_GAPS_SQL),
     "region_totals_as_known": (history.region_totals_as_known_job, history_sql.REGION_TOTALS_AS_KNOWN_SQL),
     "build_world_series": (history.build_world_series_job, history_sql.BUILD_WORLD_SERIES_SQL),
+    "places_on_land": (land.places_on_land_job, land_sql.PLACES_ON_LAND_SQL),
+    "map_zoom_levels": (land.map_zoom_levels_job, land_sql.MAP_ZOOM_LEVELS_SQL),
+    "delivery_change_log": (changes.delivery_change_log_job, changes_sql.DELIVERY_CHANGE_LOG_SQL),
+    "time_view_request": (time_view.time_view_request_job, time_view_sql.TIME_VIEW_REQUEST_SQL),
 }
 
 STREAMING = {
