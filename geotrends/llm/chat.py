@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from geotrends.sources import work_root
 
@@ -20,6 +21,8 @@ COSTS = {KEEP: 0, MERGE: 2, INSERT: 3, RELABEL: 4}
 # A turn whose role is null or unknown is relabelled at a lower cost.
 UNKNOWN_COST = 1
 BATCH_CHARS = 4_000_000
+# Turns in one part of a conversation.
+PART_TURNS = 1000
 OPEN, CLOSE = "<|im_start|>{}\n", "<|im_end|>\n"
 
 
@@ -132,18 +135,29 @@ def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
     turn.  Rows without a conversation id form one conversation.  Other columns
     are ignored.
 
-    Turns are dealt out by range, so a very long conversation is cut into parts
-    over several tasks: concatenated by ``part``, their texts are the whole
-    transcript.  Only conversations that cross a cut need their parts' cost
-    matrices, of which there are at most two per task.
+    A conversation of more than ``PART_TURNS`` turns is cut after every so many:
+    concatenated by ``part``, from 0, the texts are the whole transcript.  Only such
+    conversations need cost matrices, a small one for each part.  Where the cuts lie
+    doesn't depend on how rows are dealt to tasks.
     """
     spark = turns.sparkSession
     work_root(spark)
     rows = turns.select(F.col(conv_id).cast("long").alias("conv_id"), F.col(turn).cast("long").alias("turn"),
                         F.col(role).alias("role"), F.col(text).alias("text")).distinct()
     order = ["conv_id", "turn", "role", "text"]
-    dealt = (rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
-             .sortWithinPartitions(*order).checkpoint())
+    # Turns are counted within tasks that hold a range of them each, then on from task to task.
+    ranged = rows.repartitionByRange(*order).withColumn("task", F.spark_partition_id()).checkpoint()
+    runs = ranged.groupBy("conv_id", "task").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first conversation of a task can have begun in an earlier one.
+    begun = (runs.select(F.col("conv_id").alias("_conv"), F.col("task").alias("_task"), F.sum("n").over(earlier).alias("ahead"))
+             .where("ahead is not null"))
+    place = F.row_number().over(Window.partitionBy("conv_id", "task").orderBy(*order)) - 1
+    numbered = (ranged.withColumn("place", place)
+                .join(F.broadcast(begun), ranged.conv_id.eqNullSafe(begun["_conv"]) & (F.col("task") == F.col("_task")), "left"))
+    part = F.floor((F.col("place") + F.coalesce("ahead", F.lit(0))) / PART_TURNS).cast("int")
+    dealt = (numbered.select(*rows.columns, part.alias("part")).repartition("conv_id", "part")
+             .sortWithinPartitions("conv_id", "part", *order[1:]).checkpoint())
     pieces = dealt.groupBy("conv_id", "part").agg(F.count("*").alias("n"))
     crossing = pieces.groupBy("conv_id").agg(F.count("*").alias("parts")).where("parts > 1").select("conv_id")
     cut = dealt.join(F.broadcast(crossing), dealt.conv_id.eqNullSafe(crossing.conv_id), "left_semi")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +22,10 @@ EMBEDDING = 8
 STEP = WINDOW - max(WIDTHS) + 1
 # Windows scored at once, which bounds the memory that a very long text takes.
 WINDOW_BLOCK = 64
-# Excerpts of training texts, per language and in characters.
-EXCERPTS_PER_LANGUAGE = 1500
-EXCERPT_CHARS = 600
-LETTER = re.compile(r"[^\W\d_]")
+# Training texts per language, and the excerpts taken from all over each of them, in characters.
+TEXTS_PER_LANGUAGE = 1500
+EXCERPTS, EXCERPT_CHARS = 5, 150
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -127,13 +127,18 @@ def train(texts: list[str], languages: list[str], steps: int = 600, batch: int =
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
-        per_language: int = EXCERPTS_PER_LANGUAGE) -> ByteNetwork | None:
-    """Train on at most ``per_language`` excerpts of each language; None if no text has a letter and a label."""
+        per_language: int = TEXTS_PER_LANGUAGE) -> ByteNetwork | None:
+    """Train on at most ``per_language`` texts of each language; None if no text has a letter and a label.
+
+    Excerpts come from places all over a text, however long it is.  Where there are
+    more than a thousand languages, the most frequent ones are learned.
+    """
     rows = labelled.select(F.col(doc_id).alias("key"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    start = F.pmod(F.xxhash64("key"), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))) + 1
+    room = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1
+    excerpts = F.array(*[F.substr("text", (F.pmod(F.xxhash64("key", F.lit(i)), room) + 1).cast("int"), F.lit(EXCERPT_CHARS)) for i in range(EXCERPTS)])
     picked = (bounded_sample(rows, "lang", "key", per_language)
-              .select("lang", F.substr("text", start.cast("int"), F.lit(EXCERPT_CHARS)).alias("text"))
+              .select("lang", F.explode(F.array_distinct(excerpts)).alias("text")).where(F.col("text").rlike(r"\p{L}"))
               .orderBy("lang", "text").toArrow())
     if not picked.num_rows:
         return None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -55,6 +56,7 @@ class PieceModel:
         self.words = re.compile("(?s).+" if joined else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.known_before: dict[str, tuple[int, ...]] = {}
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether two pieces in a row are their own encoding; an empty ``left`` asks it of ``right`` alone."""
@@ -109,17 +111,18 @@ class PieceModel:
         """Ids of one word, remembered for its next occurrence."""
         ids = self.known.get(text)
         if ids is None:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            ids = self.known[text] = self.path(text)
+            if len(self.known) > CACHED_WORDS // 2:
+                # Words that come again soon move over; the others are forgotten next time.
+                self.known_before, self.known = self.known, {}
+            ids = self.known[text] = self.known_before.get(text) or self.path(text)
         return ids
 
     def encode(self, marked: str, before: str = "") -> np.ndarray:
         """Ids of a text whose spaces are marked, given the piece in front of it."""
         words = self.words.findall(marked)
         head = self.path(words.pop(0), before) if before and words else ()
-        get = self.known.get
-        return np.fromiter(chain(head, chain.from_iterable([get(w) or self.word(w) for w in words])), np.int32)
+        word, get = self.word, self.known.get
+        return np.fromiter(chain(head, chain.from_iterable([get(w) or word(w) for w in words])), np.int32)
 
     def decode(self, ids: list[int], is_first: bool = True) -> str:
         """The text of some ids; the space that encoding puts in front of a text is taken off again."""
@@ -186,6 +189,12 @@ def read_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def held_model(model: bytes) -> PieceModel:
+    """The model with the words it has met, kept in a Python worker from one task to the next."""
+    return PieceModel(model)
+
+
 def _value(item: pa.Scalar):
     """An Arrow value in Python; ids go through numpy, which is much faster than one by one."""
     return item.values.to_numpy().tolist() if item.type == ARROW["array<int>"] and item.is_valid else item.as_py()
@@ -195,7 +204,7 @@ def _per_batch(model, kind: str, work):
     """An Arrow function of columns that runs ``work(model, *values)`` for each row."""
     @F.arrow_udf(kind)
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        pieces = PieceModel(model.value)
+        pieces = held_model(model.value)
         for columns in batches:
             columns = columns if isinstance(columns, tuple) else (columns,)
             yield pa.array([work(pieces, *map(_value, row)) for row in zip(*columns)], ARROW[kind])

@@ -17,15 +17,13 @@ def split_remainder(doc_id: str, parts: int) -> Column:
 def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
     """At most ``per_label`` rows of each non-null ``label``, picked by the hash of ``key``.
 
-    The pick is the same on every run.  Rows are thinned in place, by a share
+    Of more than ``MAX_LABELS`` labels, the most frequent ones have rows.  The pick is the same on every run.  Rows are thinned in place, by a share
     that follows from each label's count, before the few that remain are ranked.
     """
-    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().limit(MAX_LABELS + 1).collect()
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values")
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_LABELS).collect()
     if not counts:
         return rows.limit(0)
-    share = F.lit(0.0)
+    share = F.lit(-1.0)
     for value, count in counts:
         share = F.when(F.col(label) == value, min(1.0, (1.2 * per_label + 50) / count)).otherwise(share)
     place = F.xxhash64(F.col(key).cast("string"), F.lit("sample"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrends.llm.components import connected_components
+from geotrends.sources import work_root
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # (host, path, verdict): a rule covers the host, its subdomains and the paths that start with its own.
@@ -16,7 +17,6 @@ RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-TRACKING = r"(?<=[?&])(utm_[a-z]+|gclid|fbclid)=[^&]*(&|$)"
 CANONICAL = r"""(?is)^(?=.*\brel\s*=\s*["']?canonical\b).*?\bhref\s*=\s*["']?([^"'>\s]+)"""
 REFRESH = r"""(?is)^(?=.*\bhttp-equiv\s*=\s*["']?refresh\b).*?\burl\s*=\s*["']?([^"'>\s]+)"""
 
@@ -41,11 +41,8 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 
 def plain_url(url: Column) -> Column:
-    """The address that common redirects lead to: no scheme, ``www.``, tracking parameters, fragment or end slash."""
-    query = F.regexp_replace(F.regexp_extract(url, r"\?([^#]*)", 1), "^", "?")
-    query = F.regexp_replace(F.regexp_replace(query, TRACKING, ""), "[?&]+$", "")
-    host = F.regexp_replace(url_host(url), "^www[.]", "")
-    return F.concat(host, F.regexp_replace(url_path(url), "/+$", ""), query)
+    """The address that a URL requests: its host in lower case and no fragment."""
+    return F.concat(F.regexp_extract(url, "^[^:/?#]*://", 0), url_host(url), url_path(url), F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1))
 
 
 def absolute_url(target: Column, page: Column) -> Column:
@@ -82,7 +79,7 @@ def judge_urls(pages: DataFrame, redirects: DataFrame, rules: list[tuple[str, st
     if one of its aliases is blocked by a rule and none is allowed by one;
     otherwise it is allowed.  Aliases are addresses connected by ``redirects``
     (columns ``source`` and ``target``), in any direction and over any number of
-    steps, and spellings with the same :func:`plain_url`.  A null URL, or one
+    steps; nothing else connects two addresses.  A null URL, or one
     without ``://``, has an empty host and path and no aliases.
 
     The rules are part of the query plan; a list of some hundreds is fine.
@@ -92,7 +89,9 @@ def judge_urls(pages: DataFrame, redirects: DataFrame, rules: list[tuple[str, st
     judged = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     judged = judged.withColumns({"_match": matching_rule(F.col("host"), F.col("path"), rules), "_plain": plain_url(F.col(url))})
 
-    ends = redirects.select("source", "target").where(F.col("source").contains("://") & F.col("target").contains("://"))
+    work_root(pages.sparkSession)
+    # Written once: links may have to be found in long pages.
+    ends = redirects.select("source", "target").where(F.col("source").contains("://") & F.col("target").contains("://")).checkpoint()
     parts = connected_components(ends.select(plain_url(F.col("source")).alias("a"), plain_url(F.col("target")).alias("b")))
     known = judged.where("host <> ''").select("_plain", F.col("_match.verdict").alias("verdict")).union(
         ends.select(plain_url(F.col("target")), matching_rule(url_host(F.col("target")), url_path(F.col("target")), rules)["verdict"]))

@@ -153,7 +153,8 @@ def test_urls_follow_rules_and_redirects(spark):
     addresses = ["http://A.com/p?q", "https://sub.bad.org/x/1", "https://ok.bad.org/x/1", "https://notbad.org/x/1", "https://bad.org",
                  "https://mirror.net/a", "https://www.mirror.net/a/?utm_source=f#top", "https://far.net/b", "https://mixed.net/c", None,
                  "no address", "", "https://bad.org/x/1"]
-    links = [("https://far.net/b", "http://hop.net/"), ("http://hop.net", "https://sub.bad.org/x/1"), ("https://mirror.net/a", "https://bad.org/x/9"),
+    links = [("https://far.net/b", "http://hop.net/"), ("http://hop.net/", "https://sub.bad.org/x/1"), ("https://mirror.net/a", "https://bad.org/x/9"),
+             ("https://www.mirror.net/a/?utm_source=f", "https://MIRROR.net/a"),
              ("https://mixed.net/c", "https://bad.org/x/8"), ("https://mixed.net/c", "https://ok.bad.org/x/1"), (None, "https://bad.org/x/1"), ("x", "y")]
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(addresses)], "page_id int, url string, rule string")
     edges = spark.createDataFrame(links, "source string, target string")
@@ -165,6 +166,13 @@ def test_urls_follow_rules_and_redirects(spark):
     assert urls.judge_urls(pages.limit(0), edges).count() == 0
 
 
+def test_alike_addresses_without_links_are_apart(spark):
+    alike = ["https://a.net/es/", "https://a.net/es", "http://a.net/es", "https://www.a.net/es?utm_source=x", "https://a.net/es#top"]
+    pages = spark.createDataFrame([(u,) for u in alike], "url string")
+    found = {r.url: r.verdict for r in urls.judge_urls(pages, spark.createDataFrame([], "source string, target string")).collect()}
+    assert found == dict(zip(alike, ["block", "allow", "allow", "allow", "allow"]))
+
+
 def test_links_of_pages(spark):
     html = """<head><LINK href='/real' rel="canonical"><meta http-equiv="refresh" content="0; url=https://b.org/x"><link rel=icon href=/i></head>"""
     pages = spark.createDataFrame([("http://a.org/p?x", html), ("http://c.org", None), (None, html), ("http://d.org", "")], "url string, html string")

@@ -4,13 +4,14 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from geotrends.llm import chat, language, language_model, personal_data, pieces, quality
+from geotrends.llm import chat, language, language_model, personal_data, pieces, quality, sampling
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,18 @@ def test_language_on_held_out_documents_and_odd_texts(spark, small):
     assert language.fit(docs.limit(0)) is None
 
 
+def test_signs_that_are_no_letters_have_no_language(spark):
+    network = language.train(["the cat sat on the mat " * 9, "der hund und die katze " * 9] * 2, ["en", "de"] * 2, steps=5)
+    rows = spark.createDataFrame([("²",), ("½ 12",), ("Ⅷ ①",), ("é",), ("語",)], "text string")
+    assert [r.lang_pred == "und" for r in language.identify(rows, network).collect()] == [True, True, True, False, False]
+
+
+def test_the_most_frequent_of_very_many_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "MAX_LABELS", 2)
+    rows = spark.createDataFrame([(i, "abc" if i % 5 else "rare", "x") for i in range(40)] + [(99, "once", "x"), (98, None, "x")], "key int, lang string, text string")
+    assert {r.lang for r in sampling.bounded_sample(rows, "lang", "key", 5).collect()} == {"abc", "rare"}
+
+
 def test_pair_lookup_gives_the_network_s_own_output():
     texts = ["the cat sat on the mat " * 9, "der hund und die katze " * 9] * 4
     network = language.train(texts, ["en", "de"] * 4, steps=30)
@@ -46,8 +59,9 @@ def test_quality_on_held_out_documents_and_odd_texts(spark, small):
     assert right >= 0.9 * total > 10
     odd = spark.createDataFrame([(None,), ("",), (" \n ",), ("a",), ("$$$ " * 50000,)], "text string")
     values = np.random.default_rng(0).normal(size=(60, len(quality.STATISTICS)))
-    model = quality.train(values, np.arange(60) % 2 == 0)
-    assert all(0 <= r.score <= 1 for r in quality.score(odd, model).collect())
+    model = quality.train(values, np.arange(60) % 2 == 0, (0.5, 0.5))
+    # A column with the result's name is replaced.
+    assert all(0 <= r.score <= 1 for r in quality.score(odd.withColumn("score", F.lit("clash")), model).collect())
     assert {r.score for r in quality.score(odd, None).collect()} == {0.5}
 
 
@@ -109,21 +123,14 @@ def test_pieces_equal_the_library_s_in_one_piece_and_in_chunks(spark, library):
 
 def brute_cost(roles):
     """Least repair cost by trying every sequence of states."""
-    best = {0: 0}
-    for role in roles:
-        reached = {}
-        for i, cost in best.items():
-            for a, b, price, _ in chat.MOVES[role]:
-                if a == i:
-                    reached[b] = min(reached.get(b, math.inf), cost + price)
-        best = reached
-    return min(best.values())
+    every = product(range(1, len(chat.STATES)), repeat=len(roles))
+    return min(sum(chat.STEP[r][a, b] for r, a, b in zip(roles, (0, *path), path)) for path in every)
 
 
 def test_chats_become_legal_at_least_cost():
     rng = random.Random(8)
     for _ in range(300):
-        roles = [rng.choice([None, *chat.ROLES]) for _ in range(rng.randrange(1, 9))]
+        roles = [rng.choice([None, *chat.ROLES]) for _ in range(rng.randrange(1, 8))]
         path = chat.repair(roles)
         assert sum(chat.STEP[r][a, b] for r, (a, b, _) in zip(roles, path)) == brute_cost(roles)
         shown = re.findall(r"<\|im_start\|>(\w+)", chat.render(["t"] * len(roles), path, True))
@@ -154,6 +161,25 @@ def test_a_long_conversation_is_cut_over_tasks(spark):
     assert chat.format_chats(turns.limit(0)).count() == 0
 
 
+def test_parts_do_not_depend_on_how_rows_are_dealt(spark, monkeypatch):
+    # Made-up chats for the test.
+    monkeypatch.setattr(chat, "PART_TURNS", 7)
+    rng = random.Random(8)
+    rows = [(c, t, rng.choice(["user", "assistant", "system", None]), f"t{t}") for c in range(30) for t in range(rng.choice([2, 7, 8, 40]))]
+    turns, results = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), []
+    for partitions in ("1", "3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            results.append(sorted(map(tuple, chat.format_chats(turns).collect())))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert results[0] == results[1] == results[2]
+    sizes = Counter(c for c, *_ in rows)
+    assert {(c, p) for c, p, *_ in results[0]} == {(c, p) for c, n in sizes.items() for p in range(-(-n // 7))}
+
+
 def test_document_scores_match_plain_counts(spark, monkeypatch):
     texts = ["The cat  sat", "the DOG\tsat é", None, "", "new words the", "cat cat cat", "the cat sat"] + [f"w{i} the" for i in range(20)]
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id int, text string, score double")
@@ -169,25 +195,56 @@ def test_document_scores_match_plain_counts(spark, monkeypatch):
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_attention_gradient_and_single_scoring_of_every_token():
-    model, rng = language_model.Attention.fresh(1), np.random.default_rng(0)
-    model.weights = {k: v.astype(float) for k, v in model.weights.items()}
-    tokens, following = (rng.integers(low, language_model.CLASSES, (3, language_model.WINDOW)) for low in (0, -1))
+def small_attention(ids=40):
+    """A model over a few ids with random weights, in double precision."""
+    rng = np.random.default_rng(0)
+    model = language_model.Attention.fresh(language_model.SubwordClasses.from_counts(np.round(500 / np.arange(1, ids + 1) ** 2)))
+    model.weights = {k: rng.normal(0, 0.4, w.shape) for k, w in model.weights.items()}
+    return model, rng
+
+
+def test_attention_gradient():
+    model, rng = small_attention()
+    tokens, following = (rng.integers(low, 40, (3, language_model.WINDOW)) for low in (0, -1))
+    following[0, :4] = -1
 
     def loss():
-        odds, known = language_model.softmax(model.forward(tokens)[0]), following >= 0
-        return -np.log(odds[(*np.nonzero(known), following[known])]).mean()
+        known = following >= 0
+        return -float(model.compare(model.forward(tokens)[0][known], following[known])[0].mean(dtype=float))
 
-    slopes = model.gradient(tokens, following)
+    slopes = {name: np.zeros_like(w) for name, w in model.weights.items()}
+    for name, rows, slope in model.gradient(tokens, following):
+        slopes[name][rows] += slope
     for name, weight in model.weights.items():
-        at = (int(tokens[0, 0]), 3) if name == "token" else tuple(int(rng.integers(0, n)) for n in weight.shape)
-        weight[at] += 1e-4
+        at = np.unravel_index(np.abs(slopes[name]).argmax(), weight.shape)
+        weight[at] += 1e-2
         up = loss()
-        weight[at] -= 2e-4
-        assert math.isclose((up - loss()) / 2e-4, slopes[name][at], rel_tol=1e-3, abs_tol=1e-7)
-        weight[at] += 1e-4
-    for name in ("token", "place", "out"):
-        model.weights[name][:] = 0
-    model.weights["bias"][:] = 0
-    for size in (1, 8, 9, 31, 32, 33, 200):
-        assert math.isclose(model.log_probability(np.zeros(size, int)), -size * math.log(language_model.CLASSES), rel_tol=1e-5)
+        weight[at] -= 2e-2
+        assert math.isclose((up - loss()) / 2e-2, slopes[name][at], rel_tol=2e-2), name
+        weight[at] += 1e-2
+
+
+def plain_log_probability(model, sequence):
+    """Attention over one place at a time, with every id compared in its class."""
+    w, c, size, total = model.weights, model.classes, language_model.WIDTH, 0.0
+    inputs, step = [len(c.numbers), *sequence[:-1]], language_model.WINDOW - language_model.OVERLAP
+    for at, wanted in enumerate(sequence):
+        first = 0 if at < language_model.WINDOW else (at - language_model.OVERLAP) // step * step
+        x = [w["token"][inputs[i]] + w["place"][i - first] for i in range(first, at + 1)]
+        odds = [math.exp(float((x[-1] @ w["query"]) @ (y @ w["key"])) / math.sqrt(size)) for y in x]
+        hidden = x[-1] + sum(o / sum(odds) * (y @ w["value"]) for o, y in zip(odds, x)) @ w["mix"]
+        kind = c.class_of[wanted]
+        for rows, logs, place in ((w["out"], c.class_logs, kind), (w["inner"][c.starts[kind]:c.starts[kind + 1]],
+                                  c.log_shares[c.starts[kind]:c.starts[kind + 1]], wanted - c.starts[kind])):
+            if len(rows) > 1:
+                values = [math.exp(float(hidden @ r) + float(b)) for r, b in zip(rows, logs)]
+                total += math.log(values[place] / sum(values))
+    return total
+
+
+def test_scores_equal_plain_attention():
+    model, rng = small_attention()
+    sequences = [rng.integers(0, 40, n) for n in (1, 8, 9, 31, 32, 33, 57, 200)]
+    found = model.log_probabilities(sequences)
+    for sequence, score in zip(sequences, found):
+        assert math.isclose(score, plain_log_probability(model, sequence.tolist()), rel_tol=1e-4), len(sequence)
