@@ -1,7 +1,7 @@
 """Each job with a DuckDB statement of its expected result, by query name."""
 
 from geotrends.plans import (
-    changes, changes_sql, history, history_sql, ingest, ingest_sql, land, land_sql, local_area, local_area_sql, quality, quality_sql, summary, summary_sql,
+    audit, changes, changes_sql, derived, derived_sql, history, history_sql, ingest, ingest_sql, land, land_sql, local_area, local_area_sql, quality, quality_sql, summary, summary_sql,
     time_view, time_view_sql, upsert,
 )
 from geotrends.streaming import reports, series, streaming_sql
@@ -66,6 +66,9 @@ BATCH = {
     "place_report_gaps": (history.place_report_gaps_job, history_sql.PLACE_REPORT_GAPS_SQL),
     "region_totals_as_known": (history.region_totals_as_known_job, history_sql.REGION_TOTALS_AS_KNOWN_SQL),
     "build_world_series": (history.build_world_series_job, history_sql.BUILD_WORLD_SERIES_SQL),
+    "unify_region_names": (derived.unify_region_names_job, derived_sql.UNIFY_REGION_NAMES_SQL),
+    "build_area_weekly_figures": (derived.build_area_weekly_figures_job, derived_sql.BUILD_AREA_WEEKLY_FIGURES_SQL),
+    "audit_sources": (audit.audit_sources_job, derived_sql.AUDIT_SOURCES_SQL),
     "places_on_land": (land.places_on_land_job, land_sql.PLACES_ON_LAND_SQL),
     "map_zoom_levels": (land.map_zoom_levels_job, land_sql.MAP_ZOOM_LEVELS_SQL),
     "delivery_change_log": (changes.delivery_change_log_job, changes_sql.DELIVERY_CHANGE_LOG_SQL),

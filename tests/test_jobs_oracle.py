@@ -13,7 +13,7 @@ DIRT_SENSITIVE = [
     "unmatched_areas", "place_running_total_check", "area_weekly_check", "headline_summary",
     "viewport_totals", "global_detail_reconciliation",
     "place_report_gaps", "region_totals_as_known", "build_world_series",
-    "places_on_land", "map_zoom_levels", "delivery_change_log",
+    "unify_region_names", "build_area_weekly_figures", "audit_sources", "places_on_land", "map_zoom_levels", "delivery_change_log",
 ]
 
 
