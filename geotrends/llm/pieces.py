@@ -22,7 +22,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Longer texts are cut into chunks of this many characters.
 CHUNK_CHARS = 1 << 15
-CACHED_WORDS = 120_000
+CACHED_WORDS = 240_000
 
 State = tuple[int, str]
 
@@ -62,7 +62,7 @@ class PieceModel:
         """Whether two pieces in a row are their own encoding; an empty ``left`` asks it of ``right`` alone."""
         key = (left, right)
         if key not in self.apart:
-            if len(self.apart) > 2 * CACHED_WORDS:
+            if len(self.apart) > CACHED_WORDS:
                 self.apart.clear()
             # No merge reaches over the line end in front, so the pieces are encoded as in the middle of a text.
             self.apart[key] = self.source.encode("\n" + left + right)[2:] == self.ids_of([x for x in key if x])
