@@ -17,10 +17,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geotrends.plans import audit, changes, dashboard, derived, history, ingest, land, local_area, quality, summary, time_view, upsert
+from geotrends.plans import audit, changes, dashboard, derived, history, ingest, land, local_area, quality, summary, time_view, upsert, wide_series
 from geotrends.streaming import reports, series
 
-JOB_MODULES = [audit, changes, dashboard, derived, history, ingest, land, local_area, quality, summary, time_view, upsert, reports, series]
+JOB_MODULES = [audit, changes, dashboard, derived, history, ingest, land, local_area, quality, summary, time_view, upsert, wide_series, reports, series]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

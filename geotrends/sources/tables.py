@@ -118,6 +118,11 @@ def _first_line(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def csv_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that ``path``, a file or a folder, stands for."""
+    return [unquote(f) for f in spark.read.text(path).inputFiles()]
+
+
 def files_by_header(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
     """CSV files grouped by their header line; files without one are left out."""
     groups: dict[tuple[str, ...], list[str]] = {}
@@ -139,7 +144,7 @@ def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, m
     cast through a decimal so that ``12.0`` reads as 12; dates use
     year-month-day text with optional zero padding.
     """
-    files = path if isinstance(path, list) else [unquote(f) for f in spark.read.text(path).inputFiles()]
+    files = path if isinstance(path, list) else csv_files(spark, path)
     parts = [_read_alike(spark, group, header, schema, multi_line) for header, group in files_by_header(spark, files).items()]
     if not parts:
         return spark.createDataFrame([], schema)
@@ -149,13 +154,20 @@ def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, m
     return found
 
 
+def read_cells(spark: SparkSession, files: list[str], width: int, multi_line: bool, null: str = "") -> DataFrame:
+    """The cells of CSV files as text columns ``c0``, ``c1`` and so on.
+
+    Empty cells are null, quoted ones too, unless ``null`` names a text that no cell holds.
+    """
+    return (spark.read.schema(_schema(*[(f"c{i}", S) for i in range(width)])).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("nullValue", null)
+            .option("quote", '"').option("escape", '"').option("multiLine", multi_line).csv(files))
+
+
 def _read_alike(spark: SparkSession, files: list[str], header: tuple[str, ...], schema: T.StructType, multi_line: bool) -> DataFrame:
     """CSV files that share one header.  Every cell is read as text first."""
-    places = [f"c{i}" for i in range(len(header))]
-    raw = (spark.read.schema(_schema(*[(p, S) for p in places])).option("header", True)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("quote", '"').option("escape", '"').option("multiLine", multi_line).csv(files))
-    cells = {name: F.col(places[header.index(name)]) for name in schema.names if name in header}
+    raw = read_cells(spark, files, len(header), multi_line)
+    cells = {name: F.col(raw.columns[header.index(name)]) for name in schema.names if name in header}
     return raw.select(*[typed_cell(cells.get(f.name), f) for f in schema.fields])
 
 
