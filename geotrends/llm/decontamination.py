@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrends.llm.batches import bound_batches
+from geotrends.sources import work_root
 
 WINDOW_WORDS = 13
 # Benchmark characters in one automaton (about 100 bytes of memory each at
@@ -107,17 +108,20 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     ``passages`` is replaced.
 
     The benchmark is the small side: its size is measured, and the automaton
-    that each task holds covers at most about ``part_chars`` of it.
+    that each task holds covers at most about ``part_chars`` of it.  A larger one takes
+    several passes, each written before the next, so that no task holds two automata.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("text <> ''")
     parts = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // part_chars))
     bound_batches(docs.sparkSession)
-    found = F.lit(None).cast(RESULT)
+    work_root(docs.sparkSession)
+    found, earlier = docs, F.lit(None).cast(RESULT)
     for part in range(parts):
+        found = found.checkpoint() if part else found
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).distinct().collect()
         index = docs.sparkSession.sparkContext.broadcast([(r.id, r.text.encode()) for r in rows])
-        found = _search_udf(index, window_words)(F.col(text), found)
-    return docs.withColumn("passages", found)
+        found, earlier = found.withColumn("passages", _search_udf(index, window_words)(F.col(text), earlier)), F.col("passages")
+    return found
 
 
 def _search_udf(items, window_words: int):
