@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from geotrends.llm.batches import bound_batches
 from geotrends.llm.components import connected_components
-from geotrends.sources import work_root
+from geotrends.sources import materialize, work_path, work_root
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -22,6 +23,8 @@ SHINGLE_BLOCK = 1 << 16
 # Up to this many fingerprints of one anchor are compared by shifting the whole
 # batch; a larger group is searched block by block.
 SMALL_GROUP = 48
+# An anchor that more fingerprints go to is split, so that no task compares them all.
+CROWD = 20_000
 BYTE_BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.int64)
 
 
@@ -100,6 +103,21 @@ def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["anchor", "print", "doc"])
 
 
+def split_crowds(copies: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Deal the copies at anchors with more than ``crowd`` of them to smaller groups, which lose no link.
+
+    Of a close pair, the halves that the anchor doesn't stand for differ in at most
+    three bits, so one of their four bytes is equal.  Each copy goes to a group for each
+    of its four bytes, numbered above the 33 bits of an anchor.
+    """
+    crowded = materialize(copies.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor", F.lit(True).alias("crowded")),
+                          work_path(copies.sparkSession, f"crowds-{uuid.uuid4().hex}"))
+    other = F.when(F.col("anchor") >= 1 << 32, F.col("print")).otherwise(F.shiftrightunsigned("print", 32))
+    groups = F.array(*[F.shiftrightunsigned(other, 8 * i).bitwiseAND(255) + (256 * i + 1) for i in range(4)])
+    dealt = copies.join(crowded, "anchor", "left").withColumn("group", F.explode(F.when(F.col("crowded"), groups).otherwise(F.array(F.lit(0).cast("long")))))
+    return dealt.select((F.col("anchor") + F.shiftleft("group", 33)).alias("anchor"), "print", "doc")
+
+
 def _near_pairs(prints: np.ndarray, group: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of linked rows of equal ``group``, which is sorted.
 
@@ -189,9 +207,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     work_root(docs.sparkSession)
     bound_batches(docs.sparkSession)
     prints = fingerprints(docs, text, doc_id, shingle_words).checkpoint()
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("doc"))
+    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("doc")).checkpoint()
     copies = firsts.where("doc is not null").mapInArrow(anchored, "anchor long, print long, doc long")
-    links = (copies.repartition("anchor").sortWithinPartitions("anchor")
+    links = (split_crowds(copies).repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(linked_at_anchors(max_bits), "a long, b long"))
     parts = connected_components(links).withColumnRenamed("node", "doc")
     classes = firsts.join(parts, "doc", "left").select("print", F.coalesce("component", "doc").alias("component_id"))

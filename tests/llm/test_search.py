@@ -83,6 +83,23 @@ def test_a_large_anchor_group_keeps_its_links():
     assert set(groups_of(range(len(prints)), list(zip(a.tolist(), b.tolist()))).values()) == {0}
 
 
+def test_a_crowded_anchor_is_split_without_losing_links(spark):
+    rng = random.Random(8)
+    prints = {rng.getrandbits(32) for _ in range(150)}
+    prints |= {p ^ 1 << rng.randrange(32) ^ 1 << rng.randrange(32) ^ 1 << rng.randrange(32) for p in prints}
+    prints = [p | 5 << 32 for p in sorted(prints)]
+    for half, rows in ((1, prints), (0, [(p & 0xFFFFFFFF) << 32 | 5 for p in prints])):
+        signed = [p - (1 << 64) if p >> 63 else p for p in rows]
+        copies = spark.createDataFrame([(half << 32 | 5, p, i) for i, p in enumerate(signed)] + [(7, 7, -1), (7, 6, -2)], "anchor long, print long, doc long")
+        split = simhash.split_crowds(copies, 100)
+        sizes = {r.anchor: r["count"] for r in split.groupBy("anchor").count().collect()}
+        assert sizes.pop(7) == 2 and len(sizes) > 300 and max(sizes.values()) < len(rows) / 4
+        links = split.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(simhash.linked_at_anchors(3), "a long, b long")
+        found = groups_of([*range(len(rows)), -1, -2], [tuple(r) for r in links.collect()])
+        wanted = [(a, b) for a, b in combinations(range(len(rows)), 2) if (rows[a] ^ rows[b]).bit_count() <= 3]
+        assert found == groups_of([*range(len(rows)), -1, -2], [*wanted, (-1, -2)])
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "VECTORS_PER_CELL", 40)
     monkeypatch.setattr(embeddings, "BLOCK", 64)
