@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -22,7 +23,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Longer texts are cut into chunks of this many characters.
 CHUNK_CHARS = 1 << 15
-CACHED_WORDS = 240_000
+CACHED_WORDS, CACHED_PAIRS = 800_000, 500_000
 
 State = tuple[int, str]
 
@@ -47,26 +48,31 @@ class PieceModel:
         self.names = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.longest = max(map(len, self.ids))
         automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            automaton.add_word(piece, piece)
+        # Beside each piece, the pieces met in front of it, and whether the two stay apart.
+        self.after: dict[str, dict[str, bool]] = {piece: {} for piece in self.ids}
+        self.pairs = 0
+        for piece, before in self.after.items():
+            automaton.add_word(piece, (piece, len(piece), before.get))
         automaton.make_automaton()
         self.found_in = automaton.iter
         # No piece reaches over the start of a word or a line end, unless the model says otherwise.
         joined = any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p, re.S) for p in self.ids)
         self.words = re.compile("(?s).+" if joined else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.known_before: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether two pieces in a row are their own encoding; an empty ``left`` asks it of ``right`` alone."""
-        key = (left, right)
-        if key not in self.apart:
-            if len(self.apart) > CACHED_WORDS:
-                self.apart.clear()
+        known = self.after.get(right, {})
+        if left not in known:
+            self.pairs += 1
+            if self.pairs > CACHED_PAIRS:
+                self.pairs = 1
+                for before in self.after.values():
+                    before.clear()
             # No merge reaches over the line end in front, so the pieces are encoded as in the middle of a text.
-            self.apart[key] = self.source.encode("\n" + left + right)[2:] == self.ids_of([x for x in key if x])
-        return self.apart[key]
+            known[left] = self.source.encode("\n" + left + right)[2:] == self.ids_of([x for x in (left, right) if x])
+        return known[left]
 
     def ids_of(self, pieces: list[str]) -> list[int]:
         """Ids of pieces; a character that is no piece gives the ids of its bytes."""
@@ -78,13 +84,14 @@ class PieceModel:
     def endings(self, text: str, before: str = "") -> list[str | None]:
         """For each prefix, the last piece of its encoding after the piece ``before``; None where there is none."""
         last: list[str | None] = [before, *[None] * len(text)]
-        apart = self.apart.get
-        for end, piece in self.found_in(text):
-            previous = last[end + 1 - len(piece)]
-            if previous is not None and last[end + 1] is None:
-                fits = apart((previous, piece))
-                if self.stay_apart(previous, piece) if fits is None else fits:
-                    last[end + 1] = piece
+        for end, (piece, size, apart) in self.found_in(text):
+            end += 1
+            if last[end] is None:
+                previous = last[end - size]
+                if previous is not None:
+                    fits = apart(previous)
+                    if self.stay_apart(previous, piece) if fits is None else fits:
+                        last[end] = piece
         if last[-1] is None and any(c not in self.ids for c in text):
             return self._endings_with_unknown(text, before)
         return last
@@ -98,16 +105,16 @@ class PieceModel:
                               and self.stay_apart(last[s], text[s:end])), None))
         return last
 
-    def path(self, text: str, before: str = "") -> tuple[int, ...]:
-        """Ids along the best path over a word, traced back from its end."""
+    def path(self, text: str, before: str = "") -> bytes:
+        """Ids along the best path over a word, traced back from its end, as bytes of 32-bit numbers."""
         last, end, found = self.endings(text, before), len(text), []
         while end:
             found.append(last[end])
             end -= len(last[end])
         found.reverse()
-        return tuple(self.ids_of(found))
+        return array("i", self.ids_of(found)).tobytes()
 
-    def word(self, text: str) -> tuple[int, ...]:
+    def word(self, text: str) -> bytes:
         """Ids of one word, remembered for its next occurrence."""
         ids = self.known.get(text)
         if ids is None:
@@ -120,9 +127,9 @@ class PieceModel:
     def encode(self, marked: str, before: str = "") -> np.ndarray:
         """Ids of a text whose spaces are marked, given the piece in front of it."""
         words = self.words.findall(marked)
-        head = self.path(words.pop(0), before) if before and words else ()
+        head = self.path(words.pop(0), before) if before and words else b""
         word, get = self.word, self.known.get
-        return np.fromiter(chain(head, chain.from_iterable([get(w) or word(w) for w in words])), np.int32)
+        return np.frombuffer(head + b"".join([get(w) or word(w) for w in words]), np.int32)
 
     def decode(self, ids: list[int], is_first: bool = True) -> str:
         """The text of some ids; the space that encoding puts in front of a text is taken off again."""
