@@ -23,7 +23,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Longer texts are cut into chunks of this many characters.
 CHUNK_CHARS = 1 << 15
-CACHED_WORDS, CACHED_PAIRS = 800_000, 500_000
+CACHED_WORDS, CACHED_PAIRS = 500_000, 500_000
 
 State = tuple[int, str]
 
