@@ -12,6 +12,7 @@ key; counting versions adds one partial-aggregated pass over exact repeats.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,21 @@ AREA_FEED = FeedSpec(
 )
 
 
+# Keys that may have more than this share of all rows are picked from before rows are dealt out.
+CROWDED_SHARE = 0.001
+
+
+def in_key_ranges(rows: DataFrame, key: list[str], pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Deal ``rows`` out by ranges of ``key``, so that picking from them and writing them by date need no other shuffle.
+
+    A key's rows meet in one task.  Those of keys with a large share of all rows go
+    through ``pick`` first, which reduces them in every task.
+    """
+    hashed = F.xxhash64(*key)
+    crowded = hashed.isin(rows.select(hashed.alias("key")).stat.freqItems(["key"], CROWDED_SHARE).first()[0])
+    return rows.where(~crowded).unionByName(pick(rows.where(crowded))).repartitionByRange(*key)
+
+
 def quarantine_rows(raw: DataFrame, columns: list[str], text_date: str = "date") -> DataFrame:
     """Raw rows whose date is missing or unreadable, with the reason; repeats kept."""
     reason = day_text_problem(text_date)
@@ -55,7 +71,7 @@ def pick_order(spec: FeedSpec, cols: list[str]) -> list[str]:
 
 
 def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True,
-                 columns: list[str] | None = None) -> DataFrame:
+                 columns: list[str] | None = None, in_ranges: bool = False) -> DataFrame:
     """One row per (date, key): the key's current revision.
 
     ``raw`` holds the feed as delivered, with text dates.  Rows with an
@@ -75,6 +91,9 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True,
     a large share of the rows never reaches one task whole.  Counting
     versions first removes exact repeats the same way, with a partial
     aggregation in every task.
+
+    With ``in_ranges`` the result is dealt out and sorted by (date, key), as
+    tables are written, at the cost of one shuffle in all; see :func:`in_key_ranges`.
     """
     if columns is not None and with_versions:
         raise ValueError("versions are counted over all columns")
@@ -88,18 +107,22 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True,
         F.col(spec.text_date).isNotNull()
     )
     key = [spec.text_date, *spec.key]
-    if with_versions:
-        # Exact repeats are one version: the date text takes part, so two
-        # spellings of one day are two versions of the key.
-        source = source.dropDuplicates([*cols, "_date_text"])
     for c in spec.nan_columns:
-        source = source.withColumn(c, F.when(~F.isnan(c), F.col(c)))
+        # Equal rows stay equal, and so do different ones: the figure as it came takes part below.
+        source = source.withColumns({f"_given_{c}": F.col(c), c: F.when(~F.isnan(c), F.col(c))})
     order = pick_order(spec, cols if columns is not None else [*cols, "_date_text"])
-    aggs = [F.max(F.struct(*[F.col(c) for c in order])).alias("_pick")]
-    if with_versions:
-        aggs.append(F.count(F.lit(1)).alias("n_versions"))
-    picked = source.groupBy(*key).agg(*aggs)
+    given = [f"_given_{c}" for c in spec.nan_columns]
+    source = source.select(*key, *order, *(given if with_versions else []), *([F.lit(1).cast("long").alias("n_versions")] if with_versions else []))
+
+    def pick(rows: DataFrame) -> DataFrame:
+        aggs = [F.max(F.struct(*order, *(given if with_versions else []))).alias("_pick")]
+        if with_versions:
+            # Exact repeats are one version: the date text takes part, so two
+            # spellings of one day are two versions of the key.
+            rows = rows.dropDuplicates()
+            aggs.append(F.sum("n_versions").alias("n_versions"))
+        picked = rows.groupBy(*key).agg(*aggs)
+        return picked.select(*[F.col(c) if c in (*key, "n_versions") else F.col(f"_pick.{c}").alias(c) for c in rows.columns])
+
     first = [spec.text_date, *[c for c in cols if c != spec.text_date]]
-    out = picked.select(*[F.col(c) if c in key else F.col(f"_pick.{c}").alias(c) for c in first],
-                        *(["n_versions"] if with_versions else []))
-    return out
+    return pick(in_key_ranges(source, key, pick) if in_ranges else source).select(*first, *(["n_versions"] if with_versions else []))

@@ -29,16 +29,17 @@ CONTINENT_COLUMNS = ["date", "continent", "cases", "deaths", "new_cases", "new_d
                      "total_vaccinations", "daily_vaccinations"]
 
 
-def write_by_date(df: DataFrame, path: str, key: list[str]) -> DataFrame:
+def write_by_date(df: DataFrame, path: str, key: list[str], in_ranges: bool = False) -> DataFrame:
     """Write ``df`` partitioned by ``date`` and read it back with the same column order.
 
     Rows are range-partitioned on (date, key) first, so each task writes a
     contiguous slice of dates: the file count stays near the task count
-    plus the date count, and a heavy date is split over several tasks.
+    plus the date count, and a heavy date is split over several tasks.  With
+    ``in_ranges`` they come so already.
     """
     cols = df.columns
     schema = df.schema
-    write_table(df.repartitionByRange("date", *key), path, ["date"])
+    write_table(df if in_ranges else df.repartitionByRange("date", *key), path, ["date"])
     return df.sparkSession.read.schema(schema).parquet(path).select(*cols)
 
 
@@ -71,15 +72,15 @@ def ingest_place_reports(raw: DataFrame, out: str) -> DataFrame:
     rejected rows to ``out/quarantine``.  Returns the clean table read back.
     """
     write_table(quarantine_place_rows(raw), f"{out}/quarantine")
-    current = current_rows(raw, PLACE_FEED, with_versions=True)
-    return write_by_date(current, f"{out}/current", ["region", "province"])
+    current = current_rows(raw, PLACE_FEED, with_versions=True, in_ranges=True)
+    return write_by_date(current, f"{out}/current", ["region", "province"], in_ranges=True)
 
 
 def ingest_area_reports(raw: DataFrame, out: str) -> DataFrame:
     """Write the current local area rows (partitioned by date) and the quarantine table."""
     write_table(quarantine_area_rows(raw), f"{out}/quarantine")
-    current = current_rows(raw, AREA_FEED, with_versions=True)
-    return write_by_date(current, f"{out}/current", ["area_code"])
+    current = current_rows(raw, AREA_FEED, with_versions=True, in_ranges=True)
+    return write_by_date(current, f"{out}/current", ["area_code"], in_ranges=True)
 
 
 def ingest_place_reports_job(spark: SparkSession, base: str) -> DataFrame:

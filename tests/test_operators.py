@@ -184,3 +184,14 @@ def test_pruned_pick_equals_full_pick(places_raw):
     assert sorted(map(tuple, full.collect()), key=str) == sorted(map(tuple, pruned.collect()), key=str)
     with pytest.raises(ValueError):
         current_rows(places_raw, PLACE_FEED, with_versions=True, columns=["cases"])
+
+
+def test_current_rows_in_ranges_take_one_shuffle(spark, places_raw):
+    """The same rows and counts, ready to be written by date, also for a key with most of the rows."""
+    often = places_raw.where("date is not null").limit(1).crossJoin(spark.range(2000).select("id"))
+    crowded = places_raw.unionByName(often.withColumn("cases", F.col("id") % 3).select(*places_raw.columns))
+    for versions in (True, False):
+        plain, dealt = (current_rows(crowded, PLACE_FEED, versions, in_ranges=r) for r in (False, True))
+        assert sorted(map(str, plain.collect())) == sorted(map(str, dealt.select(*plain.columns).collect()))
+        plan = dealt._jdf.queryExecution().executedPlan().toString().split("Union")[0]
+        assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
