@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from geotrends.functions.dates import parse_day
-from geotrends.operators.current import PLACE_FEED, pick_order
-from geotrends.sources.sinks import materialize, path_exists, remove_path, run_folder
+from geotrends.operators.current import in_key_ranges
+from geotrends.sources.sinks import path_exists, run_folder
 from geotrends.sources.tables import read_raw
 
 FIGURES = ["cases", "deaths", "new_cases", "new_deaths"]
@@ -24,27 +24,32 @@ LOG_SCHEMA = ("date date, region string, province string, action string, "
               + ", ".join(f"old_{f} bigint, {f} bigint" for f in FIGURES) + ", delivery_date date")
 
 
-def delivered_figures(raw: DataFrame) -> DataFrame:
-    """Per key and delivery day, the figures of the row that counts among those of that day.
-
-    Later deliveries always take precedence, so this is also the key's current
-    row as of that day.  Rows without a readable date are left out.
-    """
-    rows = raw.withColumn("_text", F.col("date")).withColumn("date", parse_day("date")).where("date is not null")
-    order = [*pick_order(PLACE_FEED, raw.columns), "_text"]
-    return (rows.groupBy(*KEY, F.to_date("reported_at").alias("delivery_date")).agg(F.max(F.struct(*order)).alias("row"))
-            .select(*KEY, "delivery_date", *[f"row.{f}" for f in FIGURES]))
+def delivered_rows(raw: DataFrame) -> DataFrame:
+    """Delivered figures with their day; rows without a readable date are left out."""
+    return raw.select(parse_day("date").alias("date"), "region", "province", F.to_date("reported_at").alias("delivery_date"),
+                      "reported_at", *FIGURES).where("date is not null")
 
 
 def change_log(delivered: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Old and new figures for every key and day of ``delivered``.
+    """Old and new figures for every key and delivery day of ``delivered``.
+
+    The figures of a day are those of its latest delivery, ties to the greatest.  Later
+    deliveries always take precedence, so this is also the key's current row as of that
+    day.  ``earlier`` holds the log of days before, whose figures serve as the old ones.
 
-    ``earlier`` holds figures of days before those of ``delivered``, which serve as the old ones.
+    Rows are dealt out by key once, for the pick and for the comparison of its days.
     """
-    now = delivered.withColumn("_logged", F.lit(False))
-    rows = now if earlier is None else now.unionByName(earlier.withColumn("_logged", F.lit(True)))
+    rows = delivered.withColumn("_logged", F.lit(False))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(*KEY, "delivery_date", F.lit(None).cast("timestamp_ntz").alias("reported_at"), *FIGURES,
+                                               F.lit(True).alias("_logged")))
+
+    def pick(found: DataFrame) -> DataFrame:
+        latest = found.groupBy(*KEY, "delivery_date", "_logged").agg(F.max(F.struct("reported_at", *FIGURES)).alias("row"))
+        return latest.select(*KEY, "delivery_date", "row.*", "_logged")
+
     before = F.lag(F.struct(*FIGURES)).over(Window.partitionBy(*KEY).orderBy("delivery_date"))
-    return (rows.withColumn("_old", before).where("not _logged")
+    return (pick(in_key_ranges(rows, KEY, pick)).withColumn("_old", before).where("not _logged")
             .withColumn("action", F.when(F.col("_old").isNull(), "insert").otherwise("update"))
             .withColumns({f"old_{f}": F.col(f"_old.{f}") for f in FIGURES}).select(*LOG_COLUMNS))
 
@@ -65,24 +70,14 @@ def apply_deliveries(raw: DataFrame, out: str) -> None:
     that was applied before may come again.  After a stop, apply the same rows once more.
     """
     spark, log_path, changes_path = raw.sparkSession, f"{out}/log", f"{out}/total_changes"
-    staging = f"{out}/_work-{run_folder(spark, 'changes').rsplit('/', 1)[1]}"
-    delivered = materialize(delivered_figures(raw), staging)
-    try:
-        earlier = None
-        if path_exists(spark, log_path):
-            first = delivered.agg(F.min("delivery_date")).first()[0]
-            # Only the latest figures of the delivered keys are needed.
-            known = (spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("delivery_date") < F.lit(first))
-                     .groupBy(*KEY).agg(F.max(F.struct("delivery_date", *FIGURES)).alias("row")))
-            keys = delivered.select(*[F.col(c).alias(f"_{c}") for c in KEY]).distinct()
-            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY]
-            earlier = known.join(keys, same[0] & same[1] & same[2], "left_semi").select(*KEY, "row.*")
-        _write_days(change_log(delivered, earlier), log_path)
-        days = delivered.agg(F.min("delivery_date"), F.max("delivery_date")).first()
-        written = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("delivery_date").between(*days))
-        _write_days(total_changes(written), changes_path)
-    finally:
-        remove_path(spark, staging)
+    delivered = delivered_rows(raw)
+    days = delivered.agg(F.min("delivery_date"), F.max("delivery_date")).first()
+    earlier = None
+    if path_exists(spark, log_path):
+        earlier = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("delivery_date") < F.lit(days[0]))
+    _write_days(change_log(delivered, earlier), log_path)
+    written = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("delivery_date").between(*days))
+    _write_days(total_changes(written), changes_path)
 
 
 def _write_days(rows: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from geotrends.operators.merge import pick_current
 from geotrends.plans.ingest import write_by_date
 from geotrends.plans.inputs import current_areas, current_places
 from geotrends.plans.quality import name_form
-from geotrends.sources.sinks import run_folder
+from geotrends.sources.sinks import materialize, remove_path, run_folder
 
 
 def unify_region_names(places: DataFrame) -> DataFrame:
@@ -21,16 +21,22 @@ def unify_region_names(places: DataFrame) -> DataFrame:
     one place and date then meet, the latest delivery stays.
     """
     spellings = places.groupBy("region").agg(F.count("*").alias("n")).withColumn("_form", name_form("region"))
-    names = spellings.groupBy("_form").agg(F.min(F.struct(-F.col("n"), "region"))["region"].alias("_name"))
+    names = spellings.groupBy("_form").agg(F.min(F.struct(-F.col("n"), "region"))["region"].alias("_name"), (F.count("*") > 1).alias("_several"))
     # Joined by the stored name: a list of countries, however many rows they have.
-    chosen = spellings.join(names, "_form").select("region", "_name")
-    renamed = places.join(chosen, "region").withColumn("region", F.col("_name")).select(*places.columns)
-    return pick_current(renamed, PLACE_FEED)
+    chosen = spellings.join(names, "_form").select("region", "_name", "_several")
+    renamed = places.join(F.broadcast(chosen), "region").withColumn("region", F.col("_name"))
+    # Only rows of countries with several spellings can meet.
+    alone, meeting = (renamed.where(c).select(*places.columns) for c in (~F.col("_several"), F.col("_several")))
+    return alone.unionByName(pick_current(meeting.repartitionByRange("date", "region", "province"), PLACE_FEED))
 
 
 def unify_region_names_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the place table with one spelling per country, by date as the clean table is; return it."""
-    return write_by_date(unify_region_names(current_places(spark, base)), run_folder(spark, "unified_places", base), ["region", "province"])
+    folder = run_folder(spark, "unified_places", base)
+    places = materialize(current_places(spark, base, in_ranges=True), f"{folder}/places")
+    unified = write_by_date(unify_region_names(places), f"{folder}/unified", ["region", "province"], in_ranges=True)
+    remove_path(spark, f"{folder}/places")
+    return unified
 
 
 def area_weekly_figures(areas: DataFrame) -> DataFrame:

@@ -7,56 +7,34 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrends.operators.current import PLACE_FEED, current_rows, pick_order
+from geotrends.operators.current import PLACE_FEED, current_rows
 from geotrends.operators.merge import merge_current
+from geotrends.plans.ingest import write_by_date
 from geotrends.sources.sinks import run_folder
 from geotrends.sources.tables import read_raw
 
-PLACE_KEY = ["date", "region", "province"]
-
-
-def merge_actions(first: DataFrame, second: DataFrame) -> DataFrame:
-    """What merging ``second`` into ``first`` does to each key (both clean current rows).
-
-    ``insert`` when the key is only in ``second``; ``update`` when it is in
-    both and ``second`` supplies the current row; ``keep`` otherwise.  On a
-    full tie the stored row stays, so re-merging never updates.
-    """
-    tagged = first.withColumn("_first", F.lit(1)).unionByName(second.withColumn("_first", F.lit(0)))
-    order = pick_order(PLACE_FEED, first.columns) + ["_first"]
-    picked = tagged.groupBy(*PLACE_KEY).agg(
-        F.max(F.struct(*[F.col(c) for c in order])).alias("_pick"),
-        F.max("_first").alias("_in_first"),
-    )
-    action = (
-        F.when(F.col("_pick._first") == 1, F.lit("keep"))
-        .when(F.col("_in_first") == 1, F.lit("update"))
-        .otherwise(F.lit("insert"))
-    )
-    return picked.select(*PLACE_KEY, *[F.col(f"_pick.{c}").alias(c) for c in first.columns if c not in PLACE_KEY],
-                         action.alias("action"))
-
 
 def upsert_place_revisions(raw: DataFrame, table: str, work: str,
                            cutoff: _dt.datetime = _dt.datetime(2021, 1, 1)) -> DataFrame:
     """Write the rows delivered before ``cutoff`` as the table, then merge the rest in place.
 
-    Returns the table after the merge with each key's merge action.
+    Returns the table after the merge with each key's merge action: ``insert`` when
+    the key is only in the later rows, ``update`` when they supply the current row of a
+    key that was there, ``keep`` otherwise.  ``work`` keeps the rows that the merge changed.
     """
     spark = raw.sparkSession
     # Delivery times have no time zone; compare with a zone-less literal.
     boundary = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     first_raw = raw.where(F.col("reported_at") < boundary)
     second_raw = raw.where(F.col("reported_at") >= boundary)
-    first = current_rows(first_raw, PLACE_FEED, with_versions=False)
-    second = current_rows(second_raw, PLACE_FEED, with_versions=False)
-    (first.repartitionByRange(*PLACE_KEY).write.mode("overwrite").partitionBy("date").parquet(table))
-    merge_current(second, table, PLACE_FEED, work).release()
-    stored = spark.read.schema(first.schema).parquet(table).select(*first.columns)
-    actions = merge_actions(first, second).select(*PLACE_KEY, "action")
-    cond = [stored[k].eqNullSafe(actions[k]) for k in PLACE_KEY]
-    joined = stored.join(actions, cond[0] & cond[1] & cond[2], "left")
-    return joined.select(*[stored[c] for c in first.columns], "action")
+    first = current_rows(first_raw, PLACE_FEED, with_versions=False, in_ranges=True)
+    write_by_date(first, table, ["region", "province"], in_ranges=True)
+    merged = merge_current(current_rows(second_raw, PLACE_FEED, with_versions=False), table, PLACE_FEED, work)
+    # What the first batch supplied was delivered before the boundary and stays; the merge knows the rest.
+    kept = (spark.read.schema(first.schema).parquet(table).select(*first.columns).where(F.col("reported_at") < boundary)
+            .withColumn("action", F.lit("keep")))
+    action = F.when(F.col("is_new"), "insert").otherwise("update")
+    return kept.unionByName(merged.replaced.withColumn("action", action).drop("is_new"))
 
 
 def upsert_place_revisions_job(spark: SparkSession, base: str) -> DataFrame:
