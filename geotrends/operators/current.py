@@ -42,6 +42,15 @@ AREA_FEED = FeedSpec(
 
 # Keys that may have more than this share of all rows are picked from before rows are dealt out.
 CROWDED_SHARE = 0.001
+# About as many rows as a task sorts in memory.
+ROWS_PER_TASK = 500_000
+
+
+def by_key_ranges(rows: DataFrame, key: list[str], n_rows: int) -> DataFrame:
+    """Deal rows out by ranges of ``key``, to more tasks the more rows there are, so that no task has to spill when it sorts its own."""
+    parts = -(-n_rows // ROWS_PER_TASK)
+    # Spark finds a number itself for few rows, and merges small parts.
+    return rows.repartitionByRange(parts, *key) if parts > rows.sparkSession.sparkContext.defaultParallelism else rows.repartitionByRange(*key)
 
 
 def in_key_ranges(rows: DataFrame, key: list[str], pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -52,7 +61,7 @@ def in_key_ranges(rows: DataFrame, key: list[str], pick: Callable[[DataFrame], D
     """
     hashed = F.xxhash64(*key)
     crowded = hashed.isin(rows.select(hashed.alias("key")).stat.freqItems(["key"], CROWDED_SHARE).first()[0])
-    return rows.where(~crowded).unionByName(pick(rows.where(crowded))).repartitionByRange(*key)
+    return by_key_ranges(rows.where(~crowded).unionByName(pick(rows.where(crowded))), key, rows.count())
 
 
 def quarantine_rows(raw: DataFrame, columns: list[str], text_date: str = "date") -> DataFrame:
@@ -102,15 +111,15 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True,
         keep = [spec.delivered, *spec.figures, *columns]
         cols = [c for c in cols if c in (spec.text_date, *spec.key) or c in keep]
         raw = raw.select(*cols)
-    source = raw.withColumn("_date_text", F.col(spec.text_date))
-    source = source.withColumn(spec.text_date, parse_day(spec.text_date)).where(
-        F.col(spec.text_date).isNotNull()
-    )
+    day = parse_day(spec.text_date)
+    # Null for the usual spelling of a day, which most rows have; only versions need it.
+    spelling = F.when(F.col(spec.text_date) != day.cast("string"), F.col(spec.text_date))
+    source = raw.select("*", spelling.alias("_date_text")).withColumn(spec.text_date, day).where(F.col(spec.text_date).isNotNull())
     key = [spec.text_date, *spec.key]
     for c in spec.nan_columns:
         # Equal rows stay equal, and so do different ones: the figure as it came takes part below.
         source = source.withColumns({f"_given_{c}": F.col(c), c: F.when(~F.isnan(c), F.col(c))})
-    order = pick_order(spec, cols if columns is not None else [*cols, "_date_text"])
+    order = pick_order(spec, [*cols, "_date_text"] if with_versions else cols)
     given = [f"_given_{c}" for c in spec.nan_columns]
     source = source.select(*key, *order, *(given if with_versions else []), *([F.lit(1).cast("long").alias("n_versions")] if with_versions else []))
 

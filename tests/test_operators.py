@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from geotrends.operators import current
 from geotrends.operators.current import AREA_FEED, PLACE_FEED, current_rows, quarantine_rows
 from geotrends.operators.geo import assign_viewports, filter_viewport
 from geotrends.operators.joins import KeyViolation, align_series, drill_down, join_boundaries, key_violations
@@ -195,3 +196,21 @@ def test_current_rows_in_ranges_take_one_shuffle(spark, places_raw):
         assert sorted(map(str, plain.collect())) == sorted(map(str, dealt.select(*plain.columns).collect()))
         plan = dealt._jdf.queryExecution().executedPlan().toString().split("Union")[0]
         assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(current, "ROWS_PER_TASK", 10)
+    rows = spark.range(1000).select((F.col("id") % 500).alias("key"), "id")
+    dealt = current.in_key_ranges(rows, ["key"], lambda found: found)
+    tasks = dealt.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.countDistinct("task").alias("n"))
+    assert dealt.rdd.getNumPartitions() == 100
+    assert dealt.count() == 1000
+    assert tasks.where("n > 1").isEmpty()
+
+
+def test_usual_spelling_of_a_day_is_not_dealt_out_with_its_rows(spark):
+    raw = spark.createDataFrame([("2021-03-08", "A", 1), ("2021-3-8", "A", 1)], "date string, region string, cases long")
+    spec = current.FeedSpec(key=("region",), figures=(), delivered="cases")
+    assert [r.n_versions for r in current.current_rows(raw, spec, with_versions=True).collect()] == [2]
+    plan = current.current_rows(raw, spec, with_versions=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_date_text" not in plan
