@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrends.llm.batches import bound_batches
+from geotrends.llm.batches import bound_batches, free_worker
 from geotrends.sources import work_root
 
 WINDOW_WORDS = 13
@@ -127,6 +127,7 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 def _search_udf(items, window_words: int):
     @F.arrow_udf(RESULT)
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        free_worker()
         index = PassageIndex(items.value, window_words)
         run = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),

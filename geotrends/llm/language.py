@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrends.llm.batches import bound_batches
+from geotrends.llm.batches import bound_batches, free_worker
 from geotrends.llm.sampling import bounded_sample, split_remainder
 
 UNDETERMINED = "und"
@@ -157,6 +157,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None, text: str = "text") -
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        free_worker()
         net = shared.value
         classify = net and net.classifier()
         for texts in batches:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrends.llm.batches import bound_batches
+from geotrends.llm.batches import bound_batches, free_worker
 
 KINDS = ["email", "ip", "card", "phone"]
 # An address can only start inside a run of its own characters just after an earlier match;
@@ -188,6 +188,7 @@ def redacted(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        free_worker()
         for texts in batches:
             yield pa.array([redact(t, find_spans(t)[1]) for t in (x.as_py() for x in texts)], pa.string())
 

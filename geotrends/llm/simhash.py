@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from geotrends.llm.batches import bound_batches
+from geotrends.llm.batches import bound_batches, free_worker
 from geotrends.llm.components import connected_components
 from geotrends.sources import materialize, work_path, work_root
 
@@ -182,6 +182,7 @@ def fingerprints(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     @F.arrow_udf("long")
     def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        free_worker()
         for texts in batches:
             prints = [fingerprint(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()]
             yield pa.array(np.array(prints, np.uint64).view(np.int64))
