@@ -34,8 +34,11 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def job_arguments(job: Callable[..., DataFrame], settings: list[str]) -> dict[str, str | int]:
-    """``NAME=VALUE`` texts as keyword arguments of ``job``; whole numbers where its default is one."""
-    accepted = dict(list(inspect.signature(job).parameters.items())[2:])
+    """``NAME=VALUE`` texts as keyword arguments of ``job``; whole numbers where its default is one.
+
+    Arguments that are tables can't be given as text.
+    """
+    accepted = {name: p for name, p in list(inspect.signature(job).parameters.items())[2:] if "DataFrame" not in str(p.annotation)}
     found = {}
     for setting in settings:
         name, _, value = setting.partition("=")

@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrends.operators.current import PLACE_FEED
 from geotrends.plans import history, ingest, quality
+from geotrends.plans.inputs import current_areas, current_places
 from geotrends.sources.releases import Release
 from geotrends.sources.sinks import job_root
 from geotrends.sources.tables import read_raw
@@ -31,7 +33,7 @@ def repeated_dates(spark: SparkSession, base: str) -> DataFrame:
 
 # What stops a refresh when it finds anything.
 BLOCKING = ("repeated_date", "conflicting_key")
-CHECKS: list[tuple[str, str, Callable[[SparkSession, str], DataFrame]]] = [
+CHECKS: list[tuple[str, str, Callable[..., DataFrame]]] = [
     ("geo_time_evolution", "quarantine_place_rows", ingest.quarantine_place_rows_job),
     ("geo_time_evolution", "place_running_total_check", quality.place_running_total_check_job),
     ("geo_time_evolution", "place_report_gaps", history.place_report_gaps_job),
@@ -48,6 +50,9 @@ CHECKS: list[tuple[str, str, Callable[[SparkSession, str], DataFrame]]] = [
     ("continents_by_day", "conflicting_key", conflicting_keys("continents_by_day")),
     ("vaccinations_by_continent_by_day", "conflicting_key", conflicting_keys("vaccinations_by_continent_by_day")),
 ]
+# The checks that compare the current rows of a place or an area.
+OF_PLACES = ("place_running_total_check", "place_report_gaps")
+OF_AREAS = ("area_weekly_check", "area_reporting_lag")
 
 
 def audit_sources(spark: SparkSession, base: str, out: str) -> DataFrame:
@@ -58,8 +63,12 @@ def audit_sources(spark: SparkSession, base: str, out: str) -> DataFrame:
     Findings that would stop a refresh don't stop the audit.
     """
     with Release(spark, out) as release:
+        # Several checks compare current rows: pick them once into work tables.
+        places = release.work_table(current_places(spark, base, columns=[*PLACE_FEED.figures]).drop("reported_at"), "places")
+        areas = release.work_table(current_areas(spark, base).drop("reported_at"), "areas")
+        picked = dict.fromkeys(OF_PLACES, {"places": places}) | dict.fromkeys(OF_AREAS, {"areas": areas})
         for source, check, find in CHECKS:
-            release.add_table(f"{source}.{check}", find(spark, base))
+            release.add_table(f"{source}.{check}", find(spark, base, **picked.get(check, {})))
         found = release.publish()
     name = F.split("output", "[.]")
     return found.select(name[0].alias("source"), name[1].alias("check_name"), F.col("n_rows").alias("n_found"),

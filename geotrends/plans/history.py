@@ -31,10 +31,13 @@ def place_report_gaps(places: DataFrame, last_date: Column) -> DataFrame:
     )
 
 
-def place_report_gaps_job(spark: SparkSession, base: str) -> DataFrame:
-    """Runs of days on which a place has no report and so is missing from the map."""
+def place_report_gaps_job(spark: SparkSession, base: str, places: DataFrame | None = None) -> DataFrame:
+    """Runs of days on which a place has no report and so is missing from the map.
+
+    ``places`` are the current rows, if they are picked already.
+    """
     last_date = dated(spark, base, "geo_time_evolution").agg(F.max("date")).scalar()
-    return place_report_gaps(current_places(spark, base, columns=["cases"]), last_date)
+    return place_report_gaps(current_places(spark, base, columns=["cases"]) if places is None else places, last_date)
 
 
 def region_totals_as_known(reports: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from geotrends.plans import local_area, quality, summary, time_view
+from geotrends.plans import audit, local_area, quality, summary, time_view
+from geotrends.sources.releases import Release
 
 PURE_JOBS = {
     "region_leaderboard": time_view.region_leaderboard_job,
@@ -63,3 +64,36 @@ def test_scans_read_only_needed_columns(spark, small):
     assert "ReadSchema: struct<date:string,reported_at:timestamp_ntz>" in text
     text = plan_text(quality.area_name_collisions_job(spark, small))
     assert "ReadSchema: struct<area_code:string,area_name:string>" in text
+
+
+def test_one_window_finds_both_kinds_of_a_check(spark, small):
+    for job in (quality.place_running_total_check_job, quality.area_weekly_check_job):
+        assert len(re.findall(r"\bWindow \[", plan_text(job(spark, small)))) == 1
+
+
+def test_audit_picks_current_rows_once(spark, small, scratch, monkeypatch):
+    plans, add_table = {}, Release.add_table
+    monkeypatch.setattr(Release, "add_table", lambda self, name, df: plans.update({name: plan_text(df)}) or add_table(self, name, df))
+    audit.audit_sources(spark, small, scratch)
+    for check in ("geo_time_evolution.place_running_total_check", "geo_time_evolution.place_report_gaps",
+                  "local_uk.area_weekly_check", "local_uk.area_reporting_lag"):
+        assert "reported_at" not in plans[check]
+
+
+def test_checks_of_reports_with_nulls(spark):
+    # Made-up reports for the test.
+    places = spark.createDataFrame(
+        [("A", None, "2021-03-01", 5, 1, 5, 1), ("A", None, "2021-03-02", 9, 3, 3, 1), ("A", "x", "2021-03-02", 1, None, 1, 1),
+         ("A", "x", "2021-03-03", 3, 2, 1, 1), ("B", None, "2021-03-03", None, 4, 2, None)],
+        "region string, province string, date string, cases long, deaths long, new_cases long, new_deaths long").withColumn("date", F.to_date("date"))
+    found = quality.place_running_total_check(places).select("region", "province", F.dayofmonth("date"), "metric", "expected", "actual")
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("A", "x", 3, "cases", 2, 3), ("A", None, 2, "cases", 8, 9), ("A", None, 2, "deaths", 2, 3)]
+
+    week = [("a", None, f"2021-03-0{day}", 1, 7, 1.5 if day == 7 else None) for day in range(1, 8)]
+    areas = spark.createDataFrame([*week, ("b", "B", "2021-03-09", None, 8, 2.0), (None, "C", "2021-03-08", 1, 1, 1.0)],
+                                  "area_code string, area_name string, date string, new_cases long, weekly_cases long, weekly_average double")
+    areas = areas.withColumn("date", F.to_date("date"))
+    assert [tuple(r)[2:] for r in quality.area_weekly_check(areas).collect()] == [("weekly_average", 1.0, 1.5)]
+    late = quality.area_reporting_lag(areas).select("area_code", "area_name", "days_behind")
+    assert sorted(map(tuple, late.collect()), key=str) == [("a", None, 2), (None, "C", 1)]
