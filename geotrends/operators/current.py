@@ -46,22 +46,32 @@ CROWDED_SHARE = 0.001
 ROWS_PER_TASK = 500_000
 
 
-def by_key_ranges(rows: DataFrame, key: list[str], n_rows: int) -> DataFrame:
-    """Deal rows out by ranges of ``key``, to more tasks the more rows there are, so that no task has to spill when it sorts its own."""
+def by_key_ranges(rows: DataFrame, key: list[str], n_rows: int, ordered: bool = True) -> DataFrame:
+    """Deal rows out by ranges of ``key``, to more tasks the more rows there are, so that no task has to spill when it sorts its own.
+
+    Without ``ordered`` they are dealt out by the key's hash: Spark then needn't compute ``rows`` an extra time to find the ranges.
+    """
     parts = -(-n_rows // ROWS_PER_TASK)
+    deal = rows.repartitionByRange if ordered else rows.repartition
     # Spark finds a number itself for few rows, and merges small parts.
-    return rows.repartitionByRange(parts, *key) if parts > rows.sparkSession.sparkContext.defaultParallelism else rows.repartitionByRange(*key)
+    return deal(parts, *key) if parts > rows.sparkSession.sparkContext.defaultParallelism else deal(*key)
 
 
-def in_key_ranges(rows: DataFrame, key: list[str], pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_key_ranges(rows: DataFrame, key: list[str], pick: Callable[[DataFrame], DataFrame], ordered: bool = True) -> DataFrame:
     """Deal ``rows`` out by ranges of ``key``, so that picking from them and writing them by date need no other shuffle.
 
     A key's rows meet in one task.  Those of keys with a large share of all rows go
-    through ``pick`` first, which reduces them in every task.
+    through ``pick`` first, which reduces them in every task.  One pass counts the rows
+    and finds such keys; where there are none, ``rows`` are dealt out as they are.
+    Rows that aren't written in the order of ``key`` need no ranges: see ``ordered`` of :func:`by_key_ranges`.
     """
     hashed = F.xxhash64(*key)
-    crowded = hashed.isin(rows.select(hashed.alias("key")).stat.freqItems(["key"], CROWDED_SHARE).first()[0])
-    return by_key_ranges(rows.where(~crowded).unionByName(pick(rows.where(crowded))), key, rows.count())
+    often = F.expr(f"approx_top_k(key, {round(1 / CROWDED_SHARE)})")
+    n_rows, found = rows.select(hashed.alias("key")).agg(F.count("*"), often).first()
+    crowded = [item for item, n in found if n > CROWDED_SHARE * n_rows]
+    if crowded:
+        rows = rows.where(~hashed.isin(crowded)).unionByName(pick(rows.where(hashed.isin(crowded))))
+    return by_key_ranges(rows, key, n_rows, ordered)
 
 
 def quarantine_rows(raw: DataFrame, columns: list[str], text_date: str = "date") -> DataFrame:
@@ -80,7 +90,7 @@ def pick_order(spec: FeedSpec, cols: list[str]) -> list[str]:
 
 
 def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True,
-                 columns: list[str] | None = None, in_ranges: bool = False) -> DataFrame:
+                 columns: list[str] | None = None, in_ranges: bool = False, ordered: bool = True) -> DataFrame:
     """One row per (date, key): the key's current revision.
 
     ``raw`` holds the feed as delivered, with text dates.  Rows with an
@@ -102,7 +112,8 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True,
     aggregation in every task.
 
     With ``in_ranges`` the result is dealt out and sorted by (date, key), as
-    tables are written, at the cost of one shuffle in all; see :func:`in_key_ranges`.
+    tables are written, at the cost of one shuffle in all; see :func:`in_key_ranges`,
+    also for ``ordered``.
     """
     if columns is not None and with_versions:
         raise ValueError("versions are counted over all columns")
@@ -134,4 +145,4 @@ def current_rows(raw: DataFrame, spec: FeedSpec, with_versions: bool = True,
         return picked.select(*[F.col(c) if c in (*key, "n_versions") else F.col(f"_pick.{c}").alias(c) for c in rows.columns])
 
     first = [spec.text_date, *[c for c in cols if c != spec.text_date]]
-    return pick(in_key_ranges(source, key, pick) if in_ranges else source).select(*first, *(["n_versions"] if with_versions else []))
+    return pick(in_key_ranges(source, key, pick, ordered) if in_ranges else source).select(*first, *(["n_versions"] if with_versions else []))

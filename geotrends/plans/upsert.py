@@ -29,7 +29,9 @@ def upsert_place_revisions(raw: DataFrame, table: str, work: str,
     second_raw = raw.where(F.col("reported_at") >= boundary)
     first = current_rows(first_raw, PLACE_FEED, with_versions=False, in_ranges=True)
     write_by_date(first, table, ["region", "province"], in_ranges=True)
-    merged = merge_current(current_rows(second_raw, PLACE_FEED, with_versions=False, in_ranges=True), table, PLACE_FEED, work)
+    # The merge deals rows out in the order of the table itself.
+    second = current_rows(second_raw, PLACE_FEED, with_versions=False, in_ranges=True, ordered=False)
+    merged = merge_current(second, table, PLACE_FEED, work)
     # What the first batch supplied was delivered before the boundary and stays; the merge knows the rest.
     kept = (spark.read.schema(first.schema).parquet(table).select(*first.columns).where(F.col("reported_at") < boundary)
             .withColumn("action", F.lit("keep")))

@@ -208,6 +208,16 @@ def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     assert tasks.where("n > 1").isEmpty()
 
 
+def test_rows_are_read_once_where_no_key_is_crowded(spark):
+    pick = lambda found: found.groupBy("key").agg(F.max("id").alias("id"))
+    for key, crowded in ((F.col("id"), False), (F.when(F.col("id") % 2 == 0, F.col("id")), True)):
+        rows = spark.range(5000).select(key.alias("key"), "id")
+        dealt = current.in_key_ranges(rows, ["key"], pick)
+        assert ("Union" in dealt._jdf.queryExecution().optimizedPlan().toString()) == crowded
+        assert sorted(map(str, pick(dealt).collect())) == sorted(map(str, pick(rows).collect()))
+    assert current.in_key_ranges(rows.limit(0), ["key"], pick).isEmpty()
+
+
 def test_usual_spelling_of_a_day_is_not_dealt_out_with_its_rows(spark):
     raw = spark.createDataFrame([("2021-03-08", "A", 1), ("2021-3-8", "A", 1)], "date string, region string, cases long")
     spec = current.FeedSpec(key=("region",), figures=(), delivered="cases")
