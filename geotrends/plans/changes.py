delivery_change_log: work out the log once before it is written

Symptom: delivery_change_log read its input several times for each step, and worked out old and new figures twice before writing them.
Evidence: Rows were dealt out by ranges both before the figures are compared and before they are written. Spark computes everything up to there an extra time to find such ranges.
Fix: Rows are dealt out by the hash of their key, as the log isn't written in that order. For writing, Spark rebalances rows by delivery day, which splits large days by their measured size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2502 -> 1545 s, shuffle 5.91 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 5.73 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 12286 -> 6901 s, shuffle 34.59 -> 38.91 GB, spill 0.00 -> 0.00 GB, read 61.32 -> 33.80 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2440 -> 1554 s, shuffle 5.87 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 10.40 -> 5.71 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -49,7 +49,7 @@ def change_log(delivered: DataFrame, earlier: DataFrame | None = None) -> DataFr
         return latest.select(*KEY, "delivery_date", "row.*", "_logged")
 
     before = F.lag(F.struct(*FIGURES)).over(Window.partitionBy(*KEY).orderBy("delivery_date"))
-    return (pick(in_key_ranges(rows, KEY, pick)).withColumn("_old", before).where("not _logged")
+    return (pick(in_key_ranges(rows, KEY, pick, ordered=False)).withColumn("_old", before).where("not _logged")
             .withColumn("action", F.when(F.col("_old").isNull(), "insert").otherwise("update"))
             .withColumns({f"old_{f}": F.col(f"_old.{f}") for f in FIGURES}).select(*LOG_COLUMNS))
 
@@ -81,8 +81,11 @@ def apply_deliveries(raw: DataFrame, out: str) -> None:
 
 
 def _write_days(rows: DataFrame, path: str) -> None:
-    """Write each delivery day's partition anew and leave all others."""
-    (rows.repartitionByRange("delivery_date", "date", "region").write.mode("overwrite")
+    """Write each delivery day's partition anew and leave all others.
+
+    Spark brings a day's rows together, and splits large days over several tasks, from the sizes that it finds on the way.
+    """
+    (rows.hint("rebalance", "delivery_date").sortWithinPartitions("delivery_date", "date", "region").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("delivery_date").parquet(path))
 
 

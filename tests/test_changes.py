@@ -8,6 +8,7 @@ from geotrends.plans import changes
 from geotrends.plans.time_view_sql import REGION_DAILY_TOTALS_SQL
 from geotrends.sources import read_raw
 from test_interrupted import Stopped, stop_at
+from test_plans import plan_text
 
 
 def test_totals_from_changes_alone_also_after_a_stop(spark, small, scratch, monkeypatch):
@@ -37,3 +38,8 @@ def test_one_late_row_changes_one_country(spark, scratch):
     row = spark.read.parquet(f"{scratch}/total_changes").where("delivery_date = '2021-03-20'").collect()
     assert [(r.region, r.cases, r.deaths, r.n_places) for r in row] == [("A", -1, 0, 0)]
     assert {r.region: (r.cases, r.n_places) for r in changes.region_totals(spark, scratch).collect()} == {"A": (11, 2), "B": (9, 1)}
+
+
+def test_log_is_worked_out_without_a_pass_to_find_ranges(spark, small):
+    log = changes.change_log(changes.delivered_rows(read_raw(spark, small, "geo_time_evolution")))
+    assert "rangepartitioning" not in plan_text(log)
